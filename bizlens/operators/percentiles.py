@@ -8,9 +8,10 @@ running count finds the crossing value.  Shares are compared in exact integer
 arithmetic (``100 * running >= percent * total``).
 
 For a single global group the running count is a distributed prefix sum: the
-distinct values are range-partitioned, each range is summed, the few range
-totals are offset with a small window, and each range accumulates on its own.
-No step gathers the whole table into one task.
+distinct values are range-partitioned (and checkpointed to the cluster's
+checkpoint folder so the assignment is fixed), each range is summed, the few
+range totals are offset with a small window, and each range accumulates on
+its own.  No step gathers the whole table into one task.
 """
 
 from __future__ import annotations
@@ -66,8 +67,12 @@ def percentiles_from_counts(counts: DataFrame, value: str, n_col: str,
                    .withColumn("__total", F.sum("__n").over(Window.partitionBy(*keys))))
         return _pick(counted, keys, value, percents)
 
+    # Range bounds come from a sample, so two evaluations could disagree on the
+    # range of a value; a reliable checkpoint fixes the assignment once, for
+    # both uses below and for any recomputation after a lost executor.
     ranged = (counts.repartitionByRange(range_partitions, value)
-              .withColumn("__range", F.spark_partition_id()))
+              .withColumn("__range", F.spark_partition_id())
+              .checkpoint())
     totals = ranged.groupBy("__range").agg(F.sum("__n").alias("__range_n"))
     # One row per value range: at most ``range_partitions`` rows, safe in one task.
     w_ranges = Window.orderBy("__range").rowsBetween(_UNBOUNDED, 0)

@@ -24,8 +24,10 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", "bizlens-tests", shuffle_partitions=4,
                             extra_conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
