@@ -72,21 +72,29 @@ def known_toppings(ids: Column) -> Column:
 
 # --- cleaning ------------------------------------------------------------------
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned order lines, lazily: lists parsed and identical lines numbered per order.
+def parse_lines(raw: DataFrame) -> DataFrame:
+    """Raw order lines with the exclusion and extra texts parsed into ``array<int>``."""
+    return raw.select("order_id", "customer_id", "pizza_id",
+                      parse_int_list("exclusions").alias("exclusions"),
+                      parse_int_list("extras").alias("extras"), "order_time")
+
+
+def number_lines(parsed: DataFrame) -> DataFrame:
+    """Number the lines of each order 1..n by pizza_id, then exclusions, then extras.
 
-    line_no follows pizza_id, then exclusions, then extras (lists compared
-    element by element); ties among identical lines are interchangeable.
+    Lists compare element by element; identical lines are interchangeable.
+    The numbering depends only on an order's full set of lines.
     """
-    raw = read_table(spark, data_dir, "customer_orders")
-    parsed = raw.select("order_id", "customer_id", "pizza_id",
-                        parse_int_list("exclusions").alias("exclusions"),
-                        parse_int_list("extras").alias("extras"), "order_time")
     w = Window.partitionBy("order_id").orderBy("pizza_id", "exclusions", "extras",
                                                "customer_id", "order_time")
     return parsed.withColumn("line_no", F.row_number().over(w).cast("int")).select(*LINE_COLUMNS)
 
 
+def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned order lines, lazily: lists parsed and identical lines numbered per order."""
+    return number_lines(parse_lines(read_table(spark, data_dir, "customer_orders")))
+
+
 def clean_order_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the cleaned order-lines table to a new location and return it.
 
