@@ -453,3 +453,54 @@ def delivery_profit(spark: SparkSession, data_dir: str) -> DataFrame:
                     cost.alias("runner_cost"))
             .withColumn("left_over",
                         (F.col("base_revenue") - F.col("runner_cost")).cast("decimal(12,2)")))
+
+
+# --- runners and ratings ------------------------------------------------------------
+
+def signups_per_week(registrations: DataFrame, date_col: str = "registration_date") -> DataFrame:
+    """Registrations per week counted from 1 January: days 1-7 are week 1, 8-14 week 2, ...
+
+    Columns: registration_year int, week int, week_start date, runners bigint.
+    """
+    d = F.col(date_col)
+    year_start = F.make_date(F.year(d), F.lit(1), F.lit(1))
+    week = (F.floor(F.datediff(d, year_start) / 7) + 1).cast("int")
+    return (registrations.where(d.isNotNull())
+            .groupBy(F.year(d).cast("int").alias("registration_year"), week.alias("week"))
+            .agg(F.count(F.lit(1)).alias("runners"))
+            .withColumn("week_start", F.date_add(F.make_date("registration_year", F.lit(1), F.lit(1)),
+                                                 (F.col("week") - 1) * 7))
+            .select("registration_year", "week", "week_start", "runners"))
+
+
+def runner_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's registration date, taken as the day of their first recorded pickup.
+
+    The dispatch table has no sign-up date, so the first day a runner picked
+    up an order stands in for it.
+    """
+    return (deliveries(spark, data_dir).groupBy("runner_id")
+            .agg(F.min(F.to_date("pickup_time")).alias("registration_date")))
+
+
+def runner_signups_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runners registering in each week counted from the start of the year.
+
+    Columns: registration_year int, week int, week_start date, runners bigint.
+    """
+    return signups_per_week(runner_registrations(spark, data_dir))
+
+
+def delivery_report(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
+    """Successful deliveries with the customer's rating, order, pickup, duration and speed.
+
+    ``ratings`` holds (order_id, rating); unrated deliveries keep a NULL rating.
+    Columns: order_id bigint, customer_id bigint, runner_id bigint, rating int,
+    order_time timestamp_ntz, pickup_time timestamp_ntz, pickup_wait_min bigint,
+    duration_min int, distance_km decimal(8,2), speed_kmh double, items bigint.
+    """
+    rated = ratings.select("order_id", F.col("rating").cast("int").alias("rating"))
+    return (delivery_metrics(spark, data_dir).join(rated, "order_id", "left")
+            .select("order_id", "customer_id", "runner_id", "rating", "order_time",
+                    "pickup_time", "pickup_wait_min", "duration_min", "distance_km",
+                    "speed_kmh", "items"))
