@@ -5,10 +5,12 @@ twice is counted once.  Event types: 1 page view, 2 add to cart, 3 purchase,
 4 ad impression, 5 ad click.  A purchase is logged on the confirmation page,
 so a product's cart add counts as purchased when its visit has a purchase.
 
-Scale notes: deduplication aggregates on (visit_id, sequence_number), so even
-a very long visit is spread over many reducers, and visit-level figures are
-computed from partial aggregates after that.  The page and campaign tables
-are fixed-size lookups and are broadcast after a size check.
+Scale notes: the events are shuffled once, hash-partitioned by visit; the
+deduplication, the visit aggregates and visit-level flags (a window per visit)
+all reuse that partitioning, so a visit-level job moves the event table over
+the network once.  Jobs that only need per-visit flags or distinct counts skip
+deduplication, which cannot change them.  The page and campaign tables are
+fixed-size lookups and are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -36,8 +38,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_events(raw: DataFrame) -> DataFrame:
-    """Keep one row per (visit_id, sequence_number); the repeats are identical copies."""
-    return raw.dropDuplicates(["visit_id", "sequence_number"])
+    """Keep one row per (visit_id, sequence_number); the repeats are identical copies.
+
+    The events are hash-partitioned by visit once; deduplication and every
+    later per-visit step (visit aggregates, visit-level flags) reuse that
+    partitioning instead of shuffling the events again.
+    """
+    return raw.repartition("visit_id").dropDuplicates(["visit_id", "sequence_number"])
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,11 +223,12 @@ def product_funnel_from(ev: DataFrame, page_table: DataFrame) -> DataFrame:
     """Per product page: views, cart adds, abandoned and purchased cart adds."""
     products = page_table.where(F.col("product_id").isNotNull()).select(
         "page_id", "product_id", "page_name", "product_category")
-    purchasing = (ev.where(_type(PURCHASE)).select("visit_id").distinct()
-                  .withColumn("purchasing", F.lit(True)))
-    on_products = (ev.where(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
-                   .join(products.select("page_id"), "page_id", "left_semi"))
-    flagged = on_products.join(purchasing, "visit_id", "left")
+    # The visit's purchase flag comes from a window over the visit partitioning
+    # the deduplication already produced: no second pass over the events.
+    flagged = (ev.withColumn("purchasing", F.bool_or(_type(PURCHASE)).over(
+        Window.partitionBy("visit_id")))
+        .where(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
+        .join(products.select("page_id"), "page_id", "left_semi"))
     counts = flagged.groupBy("page_id").agg(
         F.count_if(_type(PAGE_VIEW)).alias("views"),
         F.count_if(_type(CART_ADD)).alias("cart_adds"),
