@@ -308,17 +308,32 @@ def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- approximate counts -------------------------------------------------------------
 
-def approx_daily_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cookies and visits per calendar day (HyperLogLog++ sketches).
-
-    Repeated events do not change distinct counts, so the raw events are
-    sketched directly without a deduplication shuffle.
+def approx_daily_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+                          exact_below: int = 2000) -> DataFrame:
+    """Approximate distinct cookies and visits per calendar day.
+
+    Each day is first estimated with HyperLogLog++ sketches (relative standard
+    deviation ``rsd``), which merge across partitions without shuffling the
+    events.  Days whose estimate is at most ``exact_below`` are then counted
+    exactly: at small counts a single register collision is a large relative
+    error, while their exact count costs little (a one-row-per-day broadcast
+    filter, then a distinct count over those days' rows only).  Repeated
+    events do not change distinct counts, so no deduplication is needed.
     Columns: day date, cookies bigint, visits bigint.
     """
-    return (read_table(spark, data_dir, "web_events")
-            .groupBy(F.to_date("event_time").alias("day"))
-            .agg(F.approx_count_distinct("cookie_id", rsd).alias("cookies"),
-                 F.approx_count_distinct("visit_id", rsd).alias("visits")))
+    raw = (read_table(spark, data_dir, "web_events")
+           .select(F.to_date("event_time").alias("day"), "cookie_id", "visit_id"))
+    estimate = raw.groupBy("day").agg(
+        F.approx_count_distinct("cookie_id", rsd).alias("cookies_est"),
+        F.approx_count_distinct("visit_id", rsd).alias("visits_est"))
+    # One row per calendar day present: a small table, broadcast as a filter.
+    small = estimate.where(F.least("cookies_est", "visits_est") <= exact_below).select("day")
+    exact = (raw.join(F.broadcast(small), "day", "left_semi").groupBy("day")
+             .agg(F.count_distinct("cookie_id").alias("cookies_exact"),
+                  F.count_distinct("visit_id").alias("visits_exact")))
+    return estimate.join(exact, "day", "left").select(
+        "day", F.coalesce("cookies_exact", "cookies_est").alias("cookies"),
+        F.coalesce("visits_exact", "visits_est").alias("visits"))
 
 
 def approx_visit_length_quantiles(spark: SparkSession, data_dir: str,
