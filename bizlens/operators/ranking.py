@@ -55,10 +55,24 @@ def top_with_ties(df: DataFrame, value: str, k: int = 1, partition_by: Sequence[
 
 
 def keep_max(df: DataFrame, value: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Rows holding the largest ``value`` (per group when ``partition_by`` is given)."""
-    partition_by = list(partition_by)
-    if partition_by:
-        w = Window.partitionBy(*partition_by)
-        return (df.withColumn("__max", F.max(value).over(w))
-                .where(F.col(value) == F.col("__max")).drop("__max"))
-    return top_with_ties(df, value, k=1)
+    """Rows holding the largest ``value`` (per group when ``partition_by`` is given).
+
+    Per group, the maximum comes from a partial aggregate and is joined back on
+    the group keys (NULL keys match each other), so a group holding a large
+    share of the rows is split by adaptive skew-join handling instead of being
+    sorted in one task.
+    """
+    keys = list(partition_by)
+    if not keys:
+        return top_with_ties(df, value, k=1)
+    return with_group_edge(df, keys, F.max(value)).where(F.col(value) == F.col("__edge")).drop(
+        "__edge")
+
+
+def with_group_edge(df: DataFrame, keys: Sequence[str], agg: Column) -> DataFrame:
+    """Add ``__edge``: the aggregate ``agg`` of each group of ``keys``, joined back null-safely."""
+    keys = list(keys)
+    edges = df.groupBy(*keys).agg(agg.alias("__edge"))
+    renamed = edges.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__edge")
+    cond = [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
+    return df.join(renamed, cond).drop(*[f"__k_{k}" for k in keys])

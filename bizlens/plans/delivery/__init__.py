@@ -85,9 +85,17 @@ def number_lines(parsed: DataFrame) -> DataFrame:
     Lists compare element by element; identical lines are interchangeable.
     The numbering depends only on an order's full set of lines.
     """
-    w = Window.partitionBy("order_id").orderBy("pizza_id", "exclusions", "extras",
-                                               "customer_id", "order_time")
-    return parsed.withColumn("line_no", F.row_number().over(w).cast("int")).select(*LINE_COLUMNS)
+    # Identical lines are counted once per order, numbered as a block, then
+    # expanded back: the per-order sort sees each distinct line once, however
+    # many times an order repeats it.
+    line = ["order_id", "pizza_id", "exclusions", "extras", "customer_id", "order_time"]
+    counted = parsed.groupBy(*line).agg(F.count(F.lit(1)).alias("__n"))
+    before = (Window.partitionBy("order_id").orderBy(*line[1:])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    numbered = counted.withColumn("__first", F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1)
+    return (numbered.withColumn("__k", F.explode(F.sequence(F.lit(0), F.col("__n") - 1)))
+            .withColumn("line_no", (F.col("__first") + F.col("__k")).cast("int"))
+            .select(*LINE_COLUMNS))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import money
 from bizlens.operators import keep_max
+from bizlens.operators.ranking import with_group_edge
 from bizlens.sources import read_table
 
 BONUS_TYPE = "PROMO"
@@ -77,10 +78,10 @@ def first_day_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     day_items = (purchases(spark, data_dir)
                  .select("customer_id", "order_date", "product_id", "product_name").distinct())
-    w = Window.partitionBy("customer_id")
-    return (day_items.withColumn("first_day", F.min("order_date").over(w))
-            .where(F.col("order_date") == F.col("first_day"))
-            .select("customer_id", "first_day", "product_id", "product_name"))
+    return (with_group_edge(day_items, ["customer_id"], F.min("order_date"))
+            .where(F.col("order_date") == F.col("__edge"))
+            .select("customer_id", F.col("__edge").alias("first_day"), "product_id",
+                    "product_name"))
 
 
 def most_purchased_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +117,8 @@ def _items_on_edge_day(spark: SparkSession, data_dir: str, after: bool) -> DataF
         side, edge = mp.where(F.col("order_date") < F.col("join_date")), F.max
     items = side.select("customer_id", "join_date", "order_date", "product_id",
                         "product_name").distinct()
-    w = Window.partitionBy("customer_id")
-    return (items.withColumn("edge", edge("order_date").over(w))
-            .where(F.col("order_date") == F.col("edge"))
+    return (with_group_edge(items, ["customer_id"], edge("order_date"))
+            .where(F.col("order_date") == F.col("__edge"))
             .select("customer_id", "join_date", "order_date", "product_id", "product_name"))
 
 
