@@ -197,3 +197,22 @@ def balance_growth_share(spark: SparkSession, data_dir: str,
     return (ends.agg(F.count(F.lit(1)).alias("customers"),
                      F.count_if(qualifies).alias("qualifying"))
             .withColumn("pct", pct("qualifying", "customers")))
+
+
+def node_reallocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: allocations, real node changes, and stays that repeat the previous node.
+
+    An allocation is a node change when the customer's previous allocation (by
+    start date) was on another node; a customer's first allocation is neither a
+    change nor a repeat.  Allocation counts include consecutive stays on one
+    node, which this separates out.
+    Columns: region_id int, allocations bigint, node_changes bigint, repeated_stays bigint.
+    """
+    w = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "node_id")
+    prev = F.lag("node_id").over(w)
+    marked = allocations(spark, data_dir).withColumn("prev_node", prev)
+    return marked.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("allocations"),
+        F.count_if(F.col("prev_node").isNotNull() & (F.col("prev_node") != F.col("node_id")))
+        .alias("node_changes"),
+        F.count_if(F.col("prev_node") == F.col("node_id")).alias("repeated_stays"))

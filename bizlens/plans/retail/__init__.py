@@ -249,3 +249,20 @@ def _sunday_week_of(day: dt.date) -> int:
     """Sunday-based week number of a date, as :func:`bizlens.functions.sunday_week` computes it."""
     sunday_index = (day.isoweekday() % 7) + 1  # Sunday = 1 ... Saturday = 7
     return (day.timetuple().tm_yday + 7 - sunday_index) // 7
+
+
+def week_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct week-date text with its parsed date, weekday and row count.
+
+    Week dates should all be Mondays; this lists every text as delivered so
+    that unparsable or off-day dates can be traced to their rows.
+    Columns: week_date_text string, week_date date, weekday string, is_monday boolean, rows bigint.
+    """
+    raw = read_table(spark, data_dir, "weekly_sales").distinct()
+    counts = raw.groupBy(F.col("week_date").alias("week_date_text")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    parsed = parse_day_month_short_year("week_date_text")
+    return counts.select(
+        "week_date_text", parsed.alias("week_date"),
+        F.date_format(parsed, "EEEE").alias("weekday"),
+        F.coalesce(F.dayofweek(parsed) == 2, F.lit(False)).alias("is_monday"), "rows")
