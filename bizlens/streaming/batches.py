@@ -52,8 +52,10 @@ class BatchTable:
         path = f"{self.root}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
         out = df.select(*[f.name for f in self.schema.fields])
         if self.bucket_by:
-            out.withColumn(BUCKET, self.bucket_of(self.bucket_by)).write.partitionBy(
-                BUCKET).parquet(path)
+            # Gather each bucket into one task first, so a batch writes one file
+            # per bucket rather than one per task and bucket.
+            bucketed = out.withColumn(BUCKET, self.bucket_of(self.bucket_by))
+            bucketed.repartition(self.buckets, BUCKET).write.partitionBy(BUCKET).parquet(path)
         else:
             out.write.parquet(path)
 
