@@ -13,6 +13,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(package: str, job: str) -> str:
-    """The SQL statement of ``job`` stored beside the jobs of ``package``."""
+def job_sql(package: str, job: str) -> str:
+    """The SQL statement of ``job``, stored as ``<job>.sql`` beside the jobs of ``package``."""
     return resources.files(package).joinpath(f"{job}.sql").read_text()
