@@ -8,8 +8,8 @@ with units and placeholders, parsed once into typed values.
 
 All per-line logic (labels, ingredient lists, charges) is written with
 array expressions evaluated row by row inside the scan: no explode and no
-shuffle until an aggregate needs one.  Product and topping catalogues are
-small literal tables and are broadcast.
+shuffle until an aggregate needs one.  The product, topping and recipe
+catalogues are literal maps inside those expressions, so they need no join.
 """
 
 from __future__ import annotations

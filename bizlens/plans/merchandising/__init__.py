@@ -257,7 +257,7 @@ def top_product_combinations(spark: SparkSession, data_dir: str,
              .agg(F.count_if(F.size(F.array_except("seed", "items")) == 0).alias("bound")))
     frequent = (support.crossJoin(F.broadcast(bound)).where(F.col("support") >= F.col("bound"))
                 .select("item"))
-    kept = (pairs.join(F.broadcast(frequent), "item", "left_semi")
+    kept = (pairs.join(frequent, "item", "left_semi")
             .groupBy("txn_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
             .where(F.size("items") >= 3))
     n = F.size("items")
