@@ -232,42 +232,49 @@ def top_product_combinations(spark: SparkSession, data_dir: str,
                              size: int = COMBINATION_SIZE) -> DataFrame:
     """The most frequent set of three distinct brands bought together in one transaction.
 
-    Each transaction's distinct brands are sorted once; every 3-subset of a
-    transaction with at least 3 brands counts once.  Before subsets are
-    formed, brands too rare to reach the best set's count are pruned: the
-    count of the set made of the three most common brands is an exact lower
-    bound on the best count, and a brand in fewer transactions than that
-    cannot be in a winning set.  Only subsets of the surviving brands are
-    generated, and they are counted with a partial aggregate.
+    Each transaction's distinct brands are gathered once (one scan of the sales
+    lines, one shuffle by transaction).  Transactions with the same brand set
+    are then collapsed into one weighted row, so subsets are formed once per
+    distinct set rather than once per transaction.  Before subsets are formed,
+    brands that cannot reach the best count are pruned: the count of the set
+    of the three most common brands is an exact lower bound on the best
+    count, and a brand found in fewer transactions than that cannot belong to
+    a winning set.  Weighted subset counts are then summed with a partial
+    aggregate.
     Columns: item_1 string, item_2 string, item_3 string, txns bigint.
     """
     if size != 3:
         raise ValueError("only sets of three items are supported")
     brands = read_table(spark, data_dir, "part").select(
         F.col("p_partkey").alias("product_id"), F.col("p_brand").alias("item"))
-    pairs = (read_table(spark, data_dir, "lineitem")
-             .select(F.col("l_orderkey").alias("txn_id"), F.col("l_partkey").alias("product_id"))
-             .join(brands, "product_id").where(F.col("item").isNotNull())
-             .select("txn_id", "item").distinct())
-    support = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-    seed = support.orderBy(F.col("support").desc(), F.col("item")).limit(3)
-    seed_set = seed.agg(F.sort_array(F.collect_list("item")).alias("seed"))
-    baskets = pairs.groupBy("txn_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    bound = (baskets.crossJoin(F.broadcast(seed_set))
-             .agg(F.count_if(F.size(F.array_except("seed", "items")) == 0).alias("bound")))
+    baskets = (read_table(spark, data_dir, "lineitem")
+               .select(F.col("l_orderkey").alias("txn_id"), F.col("l_partkey").alias("product_id"))
+               .join(brands, "product_id").where(F.col("item").isNotNull())
+               .groupBy("txn_id").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    sets = (baskets.where(F.size("items") >= 3)
+            .groupBy("items").agg(F.count(F.lit(1)).alias("weight")))
+    set_items = sets.select("items", "weight", F.explode("items").alias("item"))
+    support = set_items.groupBy("item").agg(F.sum("weight").alias("support"))
+    seed = (support.orderBy(F.col("support").desc(), F.col("item")).limit(3)
+            .agg(F.sort_array(F.collect_list("item")).alias("seed")))
+    contains_seed = F.size(F.array_except("seed", "items")) == 0
+    bound = (sets.crossJoin(F.broadcast(seed))
+             .agg(F.coalesce(F.sum(F.when(contains_seed, F.col("weight"))), F.lit(0))
+                  .alias("bound")))
     frequent = (support.crossJoin(F.broadcast(bound)).where(F.col("support") >= F.col("bound"))
                 .select("item"))
-    kept = (pairs.join(frequent, "item", "left_semi")
-            .groupBy("txn_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
-            .where(F.size("items") >= 3))
-    n = F.size("items")
+    kept = (set_items.join(frequent, "item", "left_semi")
+            .groupBy("items", "weight").agg(F.sort_array(F.collect_list("item")).alias("kept"))
+            .where(F.size("kept") >= 3))
+    n = F.size("kept")
     idx = F.sequence(F.lit(0), n - 1)
     triples = F.flatten(F.transform(idx, lambda i: F.flatten(F.transform(
         F.filter(idx, lambda j: j > i), lambda j: F.transform(
             F.filter(idx, lambda m: m > j),
-            lambda m: F.struct(F.element_at("items", i + 1).alias("item_1"),
-                               F.element_at("items", j + 1).alias("item_2"),
-                               F.element_at("items", m + 1).alias("item_3")))))))
-    counts = (kept.select(F.explode(triples).alias("t"))
-              .groupBy("t.item_1", "t.item_2", "t.item_3").agg(F.count(F.lit(1)).alias("txns")))
+            lambda m: F.struct(F.element_at("kept", i + 1).alias("item_1"),
+                               F.element_at("kept", j + 1).alias("item_2"),
+                               F.element_at("kept", m + 1).alias("item_3")))))))
+    counts = (kept.select(F.explode(triples).alias("t"), "weight")
+              .groupBy("t.item_1", "t.item_2", "t.item_3")
+              .agg(F.sum("weight").cast("bigint").alias("txns")))
     return top_with_ties(counts, "txns", 1)
