@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_start, pct
-from bizlens.operators.percentiles import percentiles_from_counts
 from bizlens.sources import read_table
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -52,8 +51,8 @@ def allocation_duration_stats(spark: SparkSession, data_dir: str,
 
     closed and open count allocations, avg_days is the mean of closed days, and
     p50/p80/p95 are exact discrete percentiles of closed days.  The input first
-    shrinks to counts per (region, days) value, so the percentile step handles
-    a few thousand rows whatever the table size.
+    shrinks to counts per (region, days) value; one window pass over those few
+    rows gives running and total counts, and one aggregate picks every figure.
     Columns: region_id int, closed bigint, open bigint, avg_days double, p50 int, p80 int, p95 int.
     """
     days = allocation_days(allocations(spark, data_dir), open_end)
@@ -61,20 +60,23 @@ def allocation_duration_stats(spark: SparkSession, data_dir: str,
                  .agg(F.count(F.lit(1)).alias("n")))
     overall = (per_value.groupBy("is_open", "days").agg(F.sum("n").alias("n"))
                .select(F.lit(None).cast("int").alias("region_id"), "is_open", "days", "n"))
-    both = per_value.unionByName(overall)
-    counts = both.groupBy("region_id").agg(
-        F.sum(F.when(~F.col("is_open"), F.col("n"))).alias("closed"),
-        F.sum(F.when(F.col("is_open"), F.col("n"))).alias("open"),
-        (F.sum(F.when(~F.col("is_open"), F.col("n") * F.col("days")))
-         / F.sum(F.when(~F.col("is_open"), F.col("n")))).cast("double").alias("avg_days"))
-    closed = both.where(~F.col("is_open")).select("region_id", "days", "n")
-    pcts = percentiles_from_counts(closed, "days", "n", ALLOCATION_PERCENTS, ["region_id"])
-    return (counts.join(pcts, counts.region_id.eqNullSafe(pcts.region_id), "left")
-            .select(counts.region_id,
-                    F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"),
-                    F.coalesce("open", F.lit(0)).cast("bigint").alias("open"),
-                    "avg_days",
-                    *[F.col(p).cast("int").alias(p) for p in ALLOCATION_PERCENTS]))
+    closed_n = F.when(~F.col("is_open"), F.col("n")).otherwise(F.lit(0))
+    group = Window.partitionBy("region_id")
+    running = group.orderBy(F.col("days").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    # A few rows per region (one per distinct day value), so these windows are small.
+    counted = (per_value.unionByName(overall)
+               .withColumn("cum", F.sum(closed_n).over(running))
+               .withColumn("closed", F.sum(closed_n).over(group)))
+    reached = {name: (F.col("cum") * 100 >= F.lit(p) * F.col("closed")) & ~F.col("is_open")
+               for name, p in ALLOCATION_PERCENTS.items()}
+    return counted.groupBy("region_id").agg(
+        F.max("closed").cast("bigint").alias("closed"),
+        F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("open"),
+        F.try_divide(F.sum(F.when(~F.col("is_open"), F.col("n") * F.col("days"))),
+                     F.max("closed")).cast("double").alias("avg_days"),
+        *[F.min(F.when(cond, F.col("days"))).cast("int").alias(name)
+          for name, cond in reached.items()])
 
 
 def approx_allocation_duration_percentiles(spark: SparkSession, data_dir: str,
