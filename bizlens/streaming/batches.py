@@ -31,17 +31,25 @@ class BatchTable:
 
     ``bucket_by`` names a column whose hash spreads rows over ``buckets``
     sub-folders, so a lookup of a few keys reads only their buckets (dynamic
-    partition pruning on the bucket column).
+    partition pruning on the bucket column).  ``partition_by`` names data
+    columns (such as an event date) that become folders as well, so lookups
+    that join on them read only the matching folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 bucket_by: str | None = None, buckets: int = 64):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+                 bucket_by: str | None = None, buckets: int = 64,
+                 partition_by: list[str] | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
         self.bucket_by, self.buckets = bucket_by, buckets
+        self.partition_by = list(partition_by or [])
+        data = [f for f in schema.fields if f.name not in self.partition_by]
+        by_name = {f.name: f for f in schema.fields}
+        self.schema = schema
         parts = [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+        parts += [by_name[c] for c in self.partition_by]
         if bucket_by:
             parts.append(T.StructField(BUCKET, T.IntegerType()))
-        self.stored_schema = T.StructType(list(schema.fields) + parts)
+        self.stored_schema = T.StructType(data + parts)
 
     def bucket_of(self, c: str) -> F.Column:
         return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
@@ -51,11 +59,14 @@ class BatchTable:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
         out = df.select(*[f.name for f in self.schema.fields])
+        folders = list(self.partition_by)
         if self.bucket_by:
-            # Gather each bucket into one task first, so a batch writes one file
-            # per bucket rather than one per task and bucket.
-            bucketed = out.withColumn(BUCKET, self.bucket_of(self.bucket_by))
-            bucketed.repartition(self.buckets, BUCKET).write.partitionBy(BUCKET).parquet(path)
+            out = out.withColumn(BUCKET, self.bucket_of(self.bucket_by))
+            folders.append(BUCKET)
+        if folders:
+            # Gather each folder into one task first, so a batch writes one file
+            # per folder rather than one per task and folder.
+            out.repartition(*folders).write.partitionBy(*folders).parquet(path)
         else:
             out.write.parquet(path)
 
@@ -100,4 +111,5 @@ class BatchTable:
         w = Window.partitionBy(*keys)
         drop = [BATCH, ATTEMPT, "__v", "__last"] + ([BUCKET] if self.bucket_by else [])
         return (stored.withColumn("__v", version).withColumn("__last", F.max("__v").over(w))
-                .where(F.col("__v") == F.col("__last")).drop(*drop))
+                .where(F.col("__v") == F.col("__last")).drop(*drop)
+                .select(*[f.name for f in self.schema.fields]))

@@ -68,7 +68,7 @@ def current_plan_handler(spark: SparkSession, table: BatchTable):
     """foreachBatch handler merging plan-change rows into the current-plan table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = (batch.where(F.col("plan_id").isNotNull()).groupBy("customer_id")
-                  .agg(F.max(F.struct("start_date", "plan_id")).alias("new")))
+                  .agg(F.max(F.struct("start_date", "plan_id")).alias("new"))).persist()
         old = table.current(["customer_id"], before=batch_id,
                             only=latest.select("customer_id")).select(
             "customer_id", F.struct(F.col("since").alias("start_date"), "plan_id").alias("old"))
@@ -77,6 +77,7 @@ def current_plan_handler(spark: SparkSession, table: BatchTable):
                   .select("customer_id", F.col("last.plan_id").alias("plan_id"),
                           F.col("last.start_date").alias("since")))
         table.append(subscriptions.with_plans(spark, merged), batch_id)
+        latest.unpersist()
     return handle
 
 
@@ -118,13 +119,15 @@ def closing_balance_handler(table: BatchTable):
                   .select("customer_id", F.trunc("txn_date", "month").alias("month_start"),
                           banking.signed_amount().alias("signed"))
                   .where(F.col("signed").isNotNull())
-                  .groupBy("customer_id", "month_start").agg(F.sum("signed").alias("net_flow")))
+                  .groupBy("customer_id", "month_start").agg(F.sum("signed").alias("net_flow"))
+                  .persist())
         touched = deltas.select("customer_id").distinct()
         old = table.current(["customer_id", "month_start"], before=batch_id, only=touched).select(
             "customer_id", "month_start", "net_flow")
         flows = (old.unionByName(deltas).groupBy("customer_id", "month_start")
                  .agg(F.sum("net_flow").alias("net_flow")))
         table.append(banking.closing_balances(flows), batch_id)
+        deltas.unpersist()
     return handle
 
 
@@ -154,7 +157,8 @@ def streaming_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_KEY_SCHEMA = T.StructType([T.StructField("visit_id", T.StringType()),
                                  T.StructField("sequence_number", T.IntegerType()),
                                  T.StructField("hour_start", T.TimestampNTZType()),
-                                 T.StructField("event_type", T.IntegerType())])
+                                 T.StructField("event_type", T.IntegerType()),
+                                 T.StructField("event_month", T.DateType())])
 HOURLY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampNTZType()),
                               T.StructField("event_type", T.IntegerType()),
                               T.StructField("events", T.LongType())])
@@ -165,11 +169,17 @@ def hourly_counts_handler(log: BatchTable, table: BatchTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = ["visit_id", "sequence_number"]
         rows = (batch.select("visit_id", "sequence_number",
-                             F.date_trunc("hour", "event_time").alias("hour_start"), "event_type")
+                             F.date_trunc("hour", "event_time").alias("hour_start"), "event_type",
+                             F.trunc(F.to_date("event_time"), "month").alias("event_month"))
                 .dropDuplicates(keys))
-        rows = rows.withColumn("bucket", log.bucket_of("visit_id"))
-        seen = log.rows(before=batch_id).select("bucket", *keys)
-        fresh = rows.join(seen, ["bucket", *keys], "left_anti")
+        # A repeat is an identical copy, so it has the same event month.  The few
+        # months of one micro-batch become a partition filter on the log, which
+        # then reads only those month folders.
+        rows = rows.withColumn("bucket", log.bucket_of("visit_id")).persist()
+        months = [r.event_month for r in rows.select("event_month").distinct().collect()]
+        seen = (log.rows(before=batch_id).where(F.col("event_month").isin(months))
+                .select("event_month", "bucket", *keys))
+        fresh = rows.join(seen, ["event_month", "bucket", *keys], "left_anti")
         counts = fresh.groupBy("hour_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
         old = table.current(["hour_start", "event_type"], before=batch_id,
                             only=counts.select("hour_start", "event_type"))
@@ -177,13 +187,15 @@ def hourly_counts_handler(log: BatchTable, table: BatchTable):
                   .agg(F.sum("events").alias("events")))
         log.append(rows.drop("bucket"), batch_id)
         table.append(merged, batch_id)
+        rows.unpersist()
     return handle
 
 
 def run_hourly_event_counts(spark: SparkSession, source: str, location: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream events from ``source`` into hourly counts per event type under ``location``."""
-    log = BatchTable(spark, f"{location}/seen", EVENT_KEY_SCHEMA, bucket_by="visit_id")
+    log = BatchTable(spark, f"{location}/seen", EVENT_KEY_SCHEMA, bucket_by="visit_id",
+                     buckets=8, partition_by=["event_month"])
     table = BatchTable(spark, f"{location}/table", HOURLY_SCHEMA)
     stream = read_stream(spark, source, "web_events", max_files_per_trigger)
     _run(stream, hourly_counts_handler(log, table), f"{location}/checkpoint")
@@ -272,10 +284,11 @@ LINES_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
 def order_lines_handler(table: BatchTable):
     """foreachBatch handler merging new raw lines into their orders and renumbering them."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = delivery.parse_lines(batch)
+        fresh = delivery.parse_lines(batch).persist()
         touched = fresh.select("order_id").distinct()
         old = table.current(["order_id"], before=batch_id, only=touched).drop("line_no")
         table.append(delivery.number_lines(old.unionByName(fresh)), batch_id)
+        fresh.unpersist()
     return handle
 
 
