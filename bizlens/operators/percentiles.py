@@ -8,7 +8,7 @@ running count finds the crossing value.  Shares are compared in exact integer
 arithmetic (``100 * running >= percent * total``).
 
 For a single global group the running count is a distributed prefix sum: the
-distinct values are range-partitioned (and checkpointed to the cluster's
+distinct values are range-partitioned (and stored in the cluster's
 checkpoint folder so the assignment is fixed), each range is summed, the few
 range totals are offset with a small window, and each range accumulates on
 its own.  No step gathers the whole table into one task.
@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.sources.sinks import pin
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -37,12 +39,14 @@ def _pick(counted: DataFrame, keys: list[str], value: str, percents: Mapping[str
 
 
 def exact_percentiles(df: DataFrame, value: str, percents: Mapping[str, int],
-                      group_by: Sequence[str] = (), range_partitions: int = 64) -> DataFrame:
+                      group_by: Sequence[str] = (), range_partitions: int | None = None
+                      ) -> DataFrame:
     """One row per group with one column per entry of ``percents`` (name -> whole percent).
 
     NULL values are ignored.  Groups are given by ``group_by``; with no groups
     the result is a single row computed with a distributed prefix sum over
-    ``range_partitions`` value ranges.
+    ``range_partitions`` value ranges (by default, the session's shuffle
+    partition count).
     """
     keys = list(group_by)
     counts = (df.where(F.col(value).isNotNull())
@@ -52,7 +56,7 @@ def exact_percentiles(df: DataFrame, value: str, percents: Mapping[str, int],
 
 def percentiles_from_counts(counts: DataFrame, value: str, n_col: str,
                             percents: Mapping[str, int], group_by: Sequence[str] = (),
-                            range_partitions: int = 64) -> DataFrame:
+                            range_partitions: int | None = None) -> DataFrame:
     """Exact percentiles from rows of (group..., value, count); see :func:`exact_percentiles`.
 
     Each (group, value) pair must appear once.  Group keys may be NULL; NULL is
@@ -68,11 +72,12 @@ def percentiles_from_counts(counts: DataFrame, value: str, n_col: str,
         return _pick(counted, keys, value, percents)
 
     # Range bounds come from a sample, so two evaluations could disagree on the
-    # range of a value; a reliable checkpoint fixes the assignment once, for
-    # both uses below and for any recomputation after a lost executor.
-    ranged = (counts.repartitionByRange(range_partitions, value)
-              .withColumn("__range", F.spark_partition_id())
-              .checkpoint())
+    # range of a value; storing the assignment fixes it once, for both uses
+    # below and for any recomputation after a lost executor.
+    if range_partitions is None:
+        range_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = pin(counts.repartitionByRange(range_partitions, value)
+                 .withColumn("__range", F.spark_partition_id()), "percentile_ranges")
     totals = ranged.groupBy("__range").agg(F.sum("__n").alias("__range_n"))
     # One row per value range: at most ``range_partitions`` rows, safe in one task.
     w_ranges = Window.orderBy("__range").rowsBetween(_UNBOUNDED, 0)

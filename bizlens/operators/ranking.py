@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.sources.sinks import pin
+
 
 def _order(value: str, ascending: bool) -> Column:
     return F.col(value).asc_nulls_last() if ascending else F.col(value).desc_nulls_last()
@@ -22,12 +24,17 @@ def _order(value: str, ascending: bool) -> Column:
 
 def top_with_ties(df: DataFrame, value: str, k: int = 1, partition_by: Sequence[str] = (),
                   dense: bool = False, ascending: bool = False,
-                  rank_col: str | None = None) -> DataFrame:
+                  rank_col: str | None = None, pin_input: bool = True) -> DataFrame:
     """Rows whose ``value`` ranks within the best ``k``; tied rows are all kept.
 
     ``dense=False`` ranks with gaps (SQL ``RANK``), ``dense=True`` without
     (``DENSE_RANK``).  Rows with a NULL ``value`` never qualify.  When
     ``rank_col`` is given the rank is added as an int column.
+
+    Without groups the input is read twice (for the k-th value and for the
+    filter); ``pin_input`` stores it first (in the cluster's checkpoint folder)
+    so that its upstream plan runs once.  Pass ``pin_input=False`` when the
+    input is already stored.
     """
     partition_by = list(partition_by)
     rank_fn = F.dense_rank if dense else F.rank
@@ -40,6 +47,8 @@ def top_with_ties(df: DataFrame, value: str, k: int = 1, partition_by: Sequence[
                 rank_col, F.col(rank_col).cast("int"))
         return ranked.drop("__rank")
 
+    if pin_input:
+        nonnull = pin(nonnull, "top_k_input")
     values = nonnull.select(value)
     if dense:
         values = values.distinct()

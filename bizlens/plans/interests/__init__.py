@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import make_month_date, pct
 from bizlens.operators import top_with_ties
-from bizlens.sources import materialize, read_table
+from bizlens.sources import materialize, pin, read_table
 
 log = logging.getLogger(__name__)
 
@@ -143,10 +143,14 @@ def interest_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_sparse(dated: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
-    """Add ``sparse``: true for interests present in fewer than ``min_months`` distinct months."""
-    months = months_per_interest(dated)
-    return (dated.join(months, "interest_id")
-            .withColumn("sparse", F.col("months_present") < min_months).drop("months_present"))
+    """Add ``sparse``: true for interests present in fewer than ``min_months`` distinct months.
+
+    The distinct months of an interest are counted with a window over the
+    interest's rows (at most one set of months per interest), so the panel is
+    read once and shuffled once by interest.
+    """
+    months = F.size(F.collect_set("month_date").over(Window.partitionBy("interest_id")))
+    return dated.withColumn("sparse", months < min_months)
 
 
 def dense_panel(spark: SparkSession, data_dir: str, min_months: int = MIN_MONTHS) -> DataFrame:
@@ -185,12 +189,15 @@ def composition_extremes(spark: SparkSession, data_dir: str, k: int = 10,
     """
     panel = dense_panel(spark, data_dir, min_months)
     w = Window.partitionBy("interest_id")
+    # A few rows per interest, stored once and read by both lists and the final join.
     peaks = (panel.withColumn("peak_composition", F.max("composition").over(w))
              .where(F.col("composition") == F.col("peak_composition"))
              .select("interest_id", "month_date", "peak_composition"))
+    peaks = pin(peaks, "interest_peaks")
     per_interest = peaks.select("interest_id", "peak_composition").distinct()
-    top = top_with_ties(per_interest, "peak_composition", k).withColumn("side", F.lit("top"))
-    bottom = (top_with_ties(per_interest, "peak_composition", k, ascending=True)
+    top = (top_with_ties(per_interest, "peak_composition", k, pin_input=False)
+           .withColumn("side", F.lit("top")))
+    bottom = (top_with_ties(per_interest, "peak_composition", k, ascending=True, pin_input=False)
               .withColumn("side", F.lit("bottom")))
     chosen = top.unionByName(bottom).select("side", "interest_id")
     names = interest_names(spark, data_dir).select("interest_id", "interest_name")

@@ -39,3 +39,12 @@ def materialize(spark: SparkSession, df: DataFrame, table: str,
     location = path or new_location(spark, table)
     write_table(df, location, partition_by)
     return spark.read.schema(df.schema).parquet(location)
+
+
+def pin(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once as a new table and return the stored rows.
+
+    For a result that several later steps read: its plan runs once, in one
+    job, and the steps read the stored files instead of recomputing it.
+    """
+    return materialize(df.sparkSession, df, f"pinned/{name}")
