@@ -89,10 +89,11 @@ def visit_rows(ev: DataFrame, page_table: DataFrame, user_table: DataFrame,
         F.when(F.size("carted") > 0,
                F.array_join(F.transform("carted", lambda c: c["product_page"]), ", "))
     ).drop("carted")
-    with_user = per_visit.join(user_table, "cookie_id", "left")
-    with_campaign = match_latest_interval(with_user, campaign_table, "visit_start",
+    # Campaigns are matched while the visits are still partitioned by visit id;
+    # the user lookup, which partitions by cookie, comes last.
+    with_campaign = match_latest_interval(per_visit, campaign_table, "visit_start",
                                           "start_date", "end_date", ["campaign_name"], "visit_id")
-    return with_campaign.select(*VISIT_COLUMNS)
+    return with_campaign.join(user_table, "cookie_id", "left").select(*VISIT_COLUMNS)
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -390,16 +390,23 @@ def _kept_and_extra(pizza_id: Column, exclusions: Column, extras: Column) -> tup
 
 
 def ingredient_list(pizza_id: Column, exclusions: Column, extras: Column) -> Column:
-    """'Meatlovers: 2xBacon, Beef, ...': toppings by lower-cased name, doubles marked '2x'."""
+    """'Meatlovers: 2xBacon, Beef, ...': toppings by lower-cased name, doubles marked '2x'.
+
+    The name order of the twelve toppings is fixed, so each line walks that
+    order once and keeps the toppings it uses; no per-line sort is needed.
+    """
     kept, extra = _kept_and_extra(pizza_id, exclusions, extras)
-    every = F.array_union(kept, extra)
-    entries = F.transform(every, lambda t: F.struct(
-        F.lower(topping_name(t)).alias("key"),
-        F.concat(F.when(F.array_contains(kept, t) & F.array_contains(extra, t), F.lit("2x"))
-                 .otherwise(F.lit("")), topping_name(t)).alias("text")))
-    joined = F.array_join(F.transform(F.array_sort(entries), lambda e: e["text"]), ", ")
+    by_name = sorted(range(1, len(TOPPINGS) + 1), key=lambda t: TOPPINGS[t - 1].lower())
+
+    def entry(t: Column) -> Column:
+        in_kept, in_extra = F.array_contains(kept, t), F.array_contains(extra, t)
+        return (F.when(in_kept & in_extra, F.concat(F.lit("2x"), topping_name(t)))
+                .when(in_kept | in_extra, topping_name(t)))
+
+    used = F.filter(F.transform(F.array(*[F.lit(t) for t in by_name]), entry),
+                    lambda e: e.isNotNull())
     return F.when(product_name(pizza_id).isNotNull(),
-                  F.concat(product_name(pizza_id), F.lit(": "), joined))
+                  F.concat(product_name(pizza_id), F.lit(": "), F.array_join(used, ", ")))
 
 
 def line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
