@@ -113,3 +113,15 @@ class BatchTable:
         return (stored.withColumn("__v", version).withColumn("__last", F.max("__v").over(w))
                 .where(F.col("__v") == F.col("__last")).drop(*drop)
                 .select(*[f.name for f in self.schema.fields]))
+
+    def compact(self, keys: list[str], new_root: str) -> BatchTable:
+        """Write this table's current rows once under ``new_root`` and return that table.
+
+        The snapshot is stored as batch -1, so every later batch written to the
+        new table supersedes it key by key.  Restart the stream with the new
+        location to stop reading the old batches; the old folder is left as it is.
+        """
+        compacted = BatchTable(self.spark, new_root, self.schema, self.bucket_by, self.buckets,
+                               self.partition_by)
+        compacted.append(self.current(keys), -1)
+        return compacted

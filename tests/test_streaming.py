@@ -37,7 +37,7 @@ def _split_into_files(df: DataFrame, folder: str, order_col: str, parts: int = 3
 
 
 def _stage(paths: list[str], source: str) -> None:
-    """Move prepared part folders' files into the watched source folder, one file each."""
+    """Copy the prepared part folders' files into the watched source folder, one file each."""
     import glob
     import os
     import shutil
@@ -133,3 +133,18 @@ def test_replayed_batch_counts_once(spark, small, scratch_dir):
     handle(second, 1)
     assert_same_rows(spark_rows(table.current(["customer_id", "month_start"])), once, "replay")
     assert_same_rows(once, spark_rows(banking.monthly_closing_balance(spark, small)), "total")
+
+
+def test_compacted_table_reads_the_same_and_takes_new_batches(spark, small, scratch_dir):
+    base = f"{scratch_dir}/{uuid.uuid4().hex}"
+    rows = read_table(spark, small, "customer_transactions")
+    first, second = rows.randomSplit([0.5, 0.5], seed=9)
+    keys = ["customer_id", "month_start"]
+    table = BatchTable(spark, f"{base}/table", jobs.BALANCE_SCHEMA, bucket_by="customer_id")
+    jobs.closing_balance_handler(table)(first, 0)
+    compacted = table.compact(keys, f"{base}/compacted")
+    assert_same_rows(spark_rows(compacted.current(keys)), spark_rows(table.current(keys)),
+                     "compacted")
+    jobs.closing_balance_handler(compacted)(second, 1)
+    assert_same_rows(spark_rows(compacted.current(keys)),
+                     spark_rows(banking.monthly_closing_balance(spark, small)), "after compaction")
