@@ -22,7 +22,7 @@ def spark():
     # Tests run on one machine, so a local scratch folder stands in for the
     # cluster's shared checkpoint folder when none is configured.
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session("local[4]", "bizlens-tests", shuffle_partitions=4,
+    session = build_session("local[*]", "bizlens-tests", shuffle_partitions=8,
                             extra_conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")

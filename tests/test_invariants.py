@@ -53,12 +53,13 @@ def test_kept_plus_removed_is_the_input(spark, data):
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     data = f"{data_root}/sf0.001"
     default = spark_rows(banking.monthly_closing_balance(spark, data))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
         again = spark_rows(banking.monthly_closing_balance(spark, data))
         quartiles = spark_rows(merchandising.transaction_revenue_quartiles(spark, data))
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(again, default, "balances")
     assert_same_rows(quartiles, spark_rows(merchandising.transaction_revenue_quartiles(spark, data)),
                      "quartiles")

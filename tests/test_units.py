@@ -1,4 +1,4 @@
-"""Unit tests on rows built here: expressions, operators and rule-heavy jobs."""
+"""Unit tests on rows built here (made up for the tests): expressions, operators, rule-heavy jobs."""
 
 from __future__ import annotations
 
