@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
 
 from bizlens.functions import pct, whole_minutes_between
 from bizlens.plans import banking, clickstream, delivery
