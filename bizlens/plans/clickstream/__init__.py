@@ -315,11 +315,12 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01,
 
     Each day is first estimated with HyperLogLog++ sketches (relative standard
     deviation ``rsd``), which merge across partitions without shuffling the
-    events.  Days whose estimate is at most ``exact_below`` are then counted
-    exactly: at small counts a single register collision is a large relative
-    error, while their exact count costs little (a one-row-per-day broadcast
-    filter, then a distinct count over those days' rows only).  Repeated
-    events do not change distinct counts, so no deduplication is needed.
+    events.  Each measure is then counted exactly on the days where its
+    estimate is at most ``exact_below``: at small counts a single register
+    collision is a large relative error, while the exact count costs little
+    (a one-row-per-day broadcast join, then bounded sets for those days only).
+    Repeated events do not change distinct counts, so no deduplication is
+    needed.
     Columns: day date, cookies bigint, visits bigint.
     """
     raw = (read_table(spark, data_dir, "web_events")
@@ -327,14 +328,25 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01,
     estimate = raw.groupBy("day").agg(
         F.approx_count_distinct("cookie_id", rsd).alias("cookies_est"),
         F.approx_count_distinct("visit_id", rsd).alias("visits_est"))
-    # One row per calendar day present: a small table, broadcast as a filter.
-    small = estimate.where(F.least("cookies_est", "visits_est") <= exact_below).select("day")
-    exact = (raw.join(F.broadcast(small), "day", "left_semi").groupBy("day")
-             .agg(F.count_distinct("cookie_id").alias("cookies_exact"),
-                  F.count_distinct("visit_id").alias("visits_exact")))
+    # One row per calendar day present: a small table, broadcast.  Each measure
+    # is recounted exactly only on days where its own estimate is small, so
+    # every collected set holds about ``exact_below`` values at most.
+    small = (estimate.select("day", (F.col("cookies_est") <= exact_below).alias("cookies_small"),
+                             (F.col("visits_est") <= exact_below).alias("visits_small"))
+             .where(F.col("cookies_small") | F.col("visits_small")))
+    exact = (raw.join(F.broadcast(small), "day").groupBy("day").agg(
+        F.size(F.collect_set(F.when(F.col("cookies_small"), F.col("cookie_id"))))
+        .cast("bigint").alias("cookies_exact"),
+        F.size(F.collect_set(F.when(F.col("visits_small"), F.col("visit_id"))))
+        .cast("bigint").alias("visits_exact"),
+        F.bool_or("cookies_small").alias("cookies_small"),
+        F.bool_or("visits_small").alias("visits_small")))
     return estimate.join(exact, "day", "left").select(
-        "day", F.coalesce("cookies_exact", "cookies_est").alias("cookies"),
-        F.coalesce("visits_exact", "visits_est").alias("visits"))
+        "day",
+        F.when(F.col("cookies_small"), F.col("cookies_exact")).otherwise(F.col("cookies_est"))
+        .alias("cookies"),
+        F.when(F.col("visits_small"), F.col("visits_exact")).otherwise(F.col("visits_est"))
+        .alias("visits"))
 
 
 def approx_visit_length_quantiles(spark: SparkSession, data_dir: str,
