@@ -281,3 +281,28 @@ def billing_schedule(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
         "customer_id", "payment_date", "plan_id", "plan_name",
         (F.col("price") - credit).cast("decimal(7,2)").alias("amount"),
         F.row_number().over(wn).cast("int").alias("payment_no"))
+
+
+def churn_after_paid_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn steps per plan held just before churning, with their share of all churn steps.
+
+    Shows which plan customers leave from: the trial, or one of the paid plans.
+    Columns: plan_id int, plan_name string, churns bigint, pct double.
+    """
+    left = (steps(spark, data_dir).where(F.col("next_plan_id") == CHURN)
+            .groupBy("plan_id").agg(F.count(F.lit(1)).alias("churns")))
+    shares = left.withColumn("pct", pct("churns", F.sum("churns").over(Window.partitionBy())))
+    return with_plans(spark, shares).select("plan_id", "plan_name", "churns", "pct")
+
+
+def monthly_billing_revenue(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+                            ) -> DataFrame:
+    """Billed amount, payments and paying customers per month of the billing schedule.
+
+    Columns: month_start date, payments bigint, customers bigint, amount decimal(17,2).
+    """
+    return (billing_schedule(spark, data_dir, year)
+            .groupBy(month_start("payment_date").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.count_distinct("customer_id").alias("customers"),
+                 F.sum("amount").alias("amount")))
