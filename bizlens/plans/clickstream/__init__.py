@@ -362,3 +362,20 @@ def approx_visit_length_quantiles(spark: SparkSession, data_dir: str,
             .agg(F.count(F.lit(1)).alias("visits"),
                  *[F.percentile_approx("length", p, accuracy).cast("bigint").alias(n)
                    for n, p in q.items()]))
+
+
+def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known user: visits, purchasing visits, cookies used, and first and last visit start.
+
+    Built on the visit table, so each visit counts once however many events it has;
+    visits whose cookie has no user are left out.
+    Columns: user_id bigint, visits bigint, purchase_visits bigint, cookies bigint,
+    first_visit timestamp_ntz, last_visit timestamp_ntz.
+    """
+    return (visits(spark, data_dir).where(F.col("user_id").isNotNull())
+            .groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_if("purchase").alias("purchase_visits"),
+                 F.count_distinct("cookie_id").alias("cookies"),
+                 F.min("visit_start").alias("first_visit"),
+                 F.max("visit_start").alias("last_visit")))
