@@ -389,13 +389,14 @@ def _kept_and_extra(pizza_id: Column, exclusions: Column, extras: Column) -> tup
     return kept, known_toppings(extras)
 
 
-def ingredient_list(pizza_id: Column, exclusions: Column, extras: Column) -> Column:
+def ingredient_list(pizza_id: Column, kept: Column, extra: Column) -> Column:
     """'Meatlovers: 2xBacon, Beef, ...': toppings by lower-cased name, doubles marked '2x'.
 
-    The name order of the twelve toppings is fixed, so each line walks that
-    order once and keeps the toppings it uses; no per-line sort is needed.
+    ``kept`` and ``extra`` are the line's kept recipe toppings and distinct
+    known extras (see :func:`_kept_and_extra`); pass them as columns so they
+    are computed once per line.  The name order of the twelve toppings is
+    fixed, so each line walks that order once; no per-line sort is needed.
     """
-    kept, extra = _kept_and_extra(pizza_id, exclusions, extras)
     by_name = sorted(range(1, len(TOPPINGS) + 1), key=lambda t: TOPPINGS[t - 1].lower())
 
     def entry(t: Column) -> Column:
@@ -414,9 +415,10 @@ def line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: order_id bigint, line_no int, pizza_id int, ingredients string.
     """
-    lines = order_lines(spark, data_dir)
+    kept, extra = _kept_and_extra(F.col("pizza_id"), F.col("exclusions"), F.col("extras"))
+    lines = order_lines(spark, data_dir).withColumns({"__kept": kept, "__extra": extra})
     return lines.select("order_id", "line_no", "pizza_id",
-                        ingredient_list(F.col("pizza_id"), F.col("exclusions"), F.col("extras"))
+                        ingredient_list(F.col("pizza_id"), F.col("__kept"), F.col("__extra"))
                         .alias("ingredients"))
 
 
