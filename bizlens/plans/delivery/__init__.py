@@ -363,9 +363,12 @@ def _names_by_id(ids: Column) -> Column:
                                     lambda x: topping_name(x)), ", ")
 
 
-def line_label(pizza_id: Column, exclusions: Column, extras: Column) -> Column:
-    """'Meatlovers - Exclude Beef, Cheese - Extra Bacon'; empty parts omitted."""
-    ex, add = _names_by_id(exclusions), _names_by_id(extras)
+def line_label(pizza_id: Column, ex: Column, add: Column) -> Column:
+    """'Meatlovers - Exclude Beef, Cheese - Extra Bacon'; empty parts omitted.
+
+    ``ex`` and ``add`` are the joined names of the excluded and extra toppings
+    (see :func:`_names_by_id`); pass them as columns so each is built once.
+    """
     return F.when(product_name(pizza_id).isNotNull(), F.concat(
         product_name(pizza_id),
         F.when(ex != "", F.concat(F.lit(" - Exclude "), ex)).otherwise(F.lit("")),
@@ -377,9 +380,10 @@ def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: order_id bigint, line_no int, pizza_id int, label string.
     """
-    lines = order_lines(spark, data_dir)
+    lines = order_lines(spark, data_dir).withColumns(
+        {"__ex": _names_by_id(F.col("exclusions")), "__add": _names_by_id(F.col("extras"))})
     return lines.select("order_id", "line_no", "pizza_id",
-                        line_label(F.col("pizza_id"), F.col("exclusions"), F.col("extras"))
+                        line_label(F.col("pizza_id"), F.col("__ex"), F.col("__add"))
                         .alias("label"))
 
 
