@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import month_start, pct, ratio
 from bizlens.operators import checked_broadcast, match_latest_interval, top_with_ties
-from bizlens.sources import materialize, read_table
+from bizlens.sources import materialize, pin, read_table
 
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 # Event type names by type id.
@@ -325,9 +325,10 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01,
     """
     raw = (read_table(spark, data_dir, "web_events")
            .select(F.to_date("event_time").alias("day"), "cookie_id", "visit_id"))
-    estimate = raw.groupBy("day").agg(
+    # One row per day, read twice below: stored once so the events are sketched once.
+    estimate = pin(raw.groupBy("day").agg(
         F.approx_count_distinct("cookie_id", rsd).alias("cookies_est"),
-        F.approx_count_distinct("visit_id", rsd).alias("visits_est"))
+        F.approx_count_distinct("visit_id", rsd).alias("visits_est")), "daily_visitor_estimates")
     # One row per calendar day present: a small table, broadcast.  Each measure
     # is recounted exactly only on days where its own estimate is small, so
     # every collected set holds about ``exact_below`` values at most.
