@@ -27,11 +27,14 @@ def money(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
 
 def round_half_up_ratio(num: str | Column, den: str | Column, places: int = 2,
                         precision: int = 12) -> Column:
-    """``num / den`` rounded half away from zero to ``places``, computed exactly in decimals.
+    """Whole numbers ``num / den`` rounded half away from zero to ``places``, exactly.
 
-    NULL when ``den`` is 0 or NULL.
+    The result is found by whole-number division, so no rounded quotient is
+    rounded again.  NULL when ``den`` is 0 or NULL.
     """
-    n = _col(num).cast("decimal(38,0)")
-    d = _col(den).cast("decimal(38,0)")
-    q = F.when(d != 0, F.round(n / d, places))
-    return q.cast(f"decimal({precision},{places})")
+    n, d = _col(num).cast("decimal(20,0)"), _col(den).cast("decimal(20,0)")
+    doubled = F.abs(n) * (2 * 10 ** places) + F.abs(d)
+    halves = F.abs(d) * 2
+    steps = (doubled - doubled % halves) / halves
+    sign = F.when(n * d < 0, F.lit(-1)).otherwise(F.lit(1))
+    return F.when(d != 0, sign * steps / 10 ** places).cast(f"decimal({precision},{places})")

@@ -33,6 +33,16 @@ def allocation_days(alloc: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame
                         F.when(~is_open, F.datediff("end_date", "start_date")).alias("days"))
 
 
+def node_network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct nodes, distinct customers and allocations over all regions together.
+
+    Columns: nodes bigint, customers bigint, allocations bigint.
+    """
+    return allocations(spark, data_dir).agg(F.count_distinct("node_id").alias("nodes"),
+                                            F.count_distinct("customer_id").alias("customers"),
+                                            F.count(F.lit(1)).alias("allocations"))
+
+
 def node_allocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: allocation rows, distinct customers and distinct nodes.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import month_start, pct, ratio
 from bizlens.operators import checked_broadcast, match_latest_interval, top_with_ties
-from bizlens.sources import materialize, pin, read_table
+from bizlens.sources import materialize, read_table
 
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 # Event type names by type id.
@@ -37,6 +37,18 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_events(read_table(spark, data_dir, "web_events"))
 
 
+def events_of(spark: SparkSession, data_dir: str, *types: int) -> DataFrame:
+    """Events of the given types that name a page, repeats counted once.
+
+    Repeats are identical copies, so filtering first changes nothing and keeps
+    all other events out of the shuffle.
+    """
+    return (read_table(spark, data_dir, "web_events")
+            .where(F.col("event_type").isin(*types) & F.col("page_id").isNotNull())
+            .select("visit_id", "sequence_number", "event_type", "page_id")
+            .dropDuplicates(["visit_id", "sequence_number"]))
+
+
 def dedupe_events(raw: DataFrame) -> DataFrame:
     """Keep one row per (visit_id, sequence_number); the repeats are identical copies.
 
@@ -152,7 +164,10 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: event_type int, event_name string, events bigint.
     """
-    counts = events(spark, data_dir).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
+    once = (read_table(spark, data_dir, "web_events")
+            .select("visit_id", "sequence_number", "event_type")
+            .dropDuplicates(["visit_id", "sequence_number"]))
+    counts = once.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     return counts.select("event_type", event_name(F.col("event_type")).alias("event_name"),
                          "events")
 
@@ -198,7 +213,7 @@ def top_pages_by_views(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 
     Columns: page_id int, page_name string, views bigint, rank int.
     """
-    views = (events(spark, data_dir).where(_type(PAGE_VIEW) & F.col("page_id").isNotNull())
+    views = (events_of(spark, data_dir, PAGE_VIEW)
              .groupBy("page_id").agg(F.count(F.lit(1)).alias("views")))
     top = top_with_ties(views, "views", k, dense=True, rank_col="rank")
     names = pages(spark, data_dir).select("page_id", "page_name")
@@ -212,7 +227,7 @@ def category_views_and_cart_adds(spark: SparkSession, data_dir: str) -> DataFram
     """
     cats = pages(spark, data_dir).where(F.col("product_category").isNotNull()).select(
         "page_id", "product_category")
-    return (events(spark, data_dir).join(cats, "page_id")
+    return (events_of(spark, data_dir, PAGE_VIEW, CART_ADD).join(cats, "page_id")
             .groupBy("product_category")
             .agg(F.count_if(_type(PAGE_VIEW)).alias("views"),
                  F.count_if(_type(CART_ADD)).alias("cart_adds")))
@@ -251,7 +266,9 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: product_id int, page_name string, product_category string, views bigint,
     cart_adds bigint, abandoned bigint, purchases bigint.
     """
-    return product_funnel_from(events(spark, data_dir), pages(spark, data_dir))
+    used = read_table(spark, data_dir, "web_events").where(
+        F.col("event_type").isin(PAGE_VIEW, CART_ADD, PURCHASE))
+    return product_funnel_from(dedupe_events(used), pages(spark, data_dir))
 
 
 def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,6 +300,15 @@ def funnel_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", "product_id", "page_name", "value")
 
 
+def top_products_by_purchases(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The products with the ``k`` most purchased cart adds, ties kept.
+
+    Columns: product_id int, page_name string, purchases bigint, rank int.
+    """
+    return top_with_ties(product_funnel(spark, data_dir), "purchases", k, rank_col="rank").select(
+        "product_id", "page_name", "purchases", "rank")
+
+
 def funnel_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted means over products of view-to-cart and cart-to-purchase percents.
 
@@ -309,45 +335,18 @@ def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- approximate counts -------------------------------------------------------------
 
-def approx_daily_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                          exact_below: int = 2000) -> DataFrame:
+def approx_daily_visitors(spark: SparkSession, data_dir: str, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct cookies and visits per calendar day.
 
-    Each day is first estimated with HyperLogLog++ sketches (relative standard
-    deviation ``rsd``), which merge across partitions without shuffling the
-    events.  Each measure is then counted exactly on the days where its
-    estimate is at most ``exact_below``: at small counts a single register
-    collision is a large relative error, while the exact count costs little
-    (a one-row-per-day broadcast join, then bounded sets for those days only).
-    Repeated events do not change distinct counts, so no deduplication is
-    needed.
+    One HyperLogLog sketch per day and measure, with a relative standard error
+    below one percent at the default size; sketches hold small sets exactly and
+    merge across partitions, so the events are read once and never shuffled.
+    Repeated events do not change distinct counts.
     Columns: day date, cookies bigint, visits bigint.
     """
-    raw = (read_table(spark, data_dir, "web_events")
-           .select(F.to_date("event_time").alias("day"), "cookie_id", "visit_id"))
-    # One row per day, read twice below: stored once so the events are sketched once.
-    estimate = pin(raw.groupBy("day").agg(
-        F.approx_count_distinct("cookie_id", rsd).alias("cookies_est"),
-        F.approx_count_distinct("visit_id", rsd).alias("visits_est")), "daily_visitor_estimates")
-    # One row per calendar day present: a small table, broadcast.  Each measure
-    # is recounted exactly only on days where its own estimate is small, so
-    # every collected set holds about ``exact_below`` values at most.
-    small = (estimate.select("day", (F.col("cookies_est") <= exact_below).alias("cookies_small"),
-                             (F.col("visits_est") <= exact_below).alias("visits_small"))
-             .where(F.col("cookies_small") | F.col("visits_small")))
-    exact = (raw.join(F.broadcast(small), "day").groupBy("day").agg(
-        F.size(F.collect_set(F.when(F.col("cookies_small"), F.col("cookie_id"))))
-        .cast("bigint").alias("cookies_exact"),
-        F.size(F.collect_set(F.when(F.col("visits_small"), F.col("visit_id"))))
-        .cast("bigint").alias("visits_exact"),
-        F.bool_or("cookies_small").alias("cookies_small"),
-        F.bool_or("visits_small").alias("visits_small")))
-    return estimate.join(exact, "day", "left").select(
-        "day",
-        F.when(F.col("cookies_small"), F.col("cookies_exact")).otherwise(F.col("cookies_est"))
-        .alias("cookies"),
-        F.when(F.col("visits_small"), F.col("visits_exact")).otherwise(F.col("visits_est"))
-        .alias("visits"))
+    return (read_table(spark, data_dir, "web_events").groupBy(F.to_date("event_time").alias("day"))
+            .agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(log2_buckets))).alias(name)
+                   for c, name in (("cookie_id", "cookies"), ("visit_id", "visits"))]))
 
 
 def approx_visit_length_quantiles(spark: SparkSession, data_dir: str,

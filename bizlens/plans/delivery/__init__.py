@@ -98,6 +98,11 @@ def number_lines(parsed: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS))
 
 
+def unnumbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned order lines without a line number, for jobs that only count or sum lines."""
+    return parse_lines(read_table(spark, data_dir, "customer_orders"))
+
+
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned order lines, lazily: lists parsed and identical lines numbered per order."""
     return number_lines(parse_lines(read_table(spark, data_dir, "customer_orders")))
@@ -155,7 +160,7 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, path: str | None = N
 def _lines_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with ``delivered`` and ``cancelled`` flags (false without a dispatch row)."""
     status = deliveries(spark, data_dir).select("order_id", "cancelled")
-    return (order_lines(spark, data_dir).join(status, "order_id", "left")
+    return (unnumbered_lines(spark, data_dir).join(status, "order_id", "left")
             .withColumn("delivered", F.coalesce(~F.col("cancelled"), F.lit(False)))
             .withColumn("cancelled", F.coalesce(F.col("cancelled"), F.lit(False))))
 
@@ -318,7 +323,12 @@ def line_topping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: order_id bigint, line_no int, kind string, pos int, topping_id int.
     """
-    lines = order_lines(spark, data_dir)
+    return (_changes(order_lines(spark, data_dir), "order_id", "line_no")
+            .select("order_id", "line_no", "kind", "pos", "topping_id"))
+
+
+def _changes(lines: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` with ``kind``, ``pos`` and ``topping_id`` for each listed exclusion and extra."""
     tagged = F.concat(
         F.transform("exclusions", lambda x, i: F.struct(F.lit("exclusion").alias("kind"),
                                                          (i + 1).alias("pos"),
@@ -326,8 +336,8 @@ def line_topping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform("extras", lambda x, i: F.struct(F.lit("extra").alias("kind"),
                                                      (i + 1).alias("pos"),
                                                      x.alias("topping_id"))))
-    return (lines.select("order_id", "line_no", F.explode(tagged).alias("c"))
-            .select("order_id", "line_no", "c.kind", F.col("c.pos").cast("int").alias("pos"),
+    return (lines.select(*keys, F.explode(tagged).alias("c"))
+            .select(*keys, "c.kind", F.col("c.pos").cast("int").alias("pos"),
                     F.col("c.topping_id").cast("int").alias("topping_id")))
 
 
@@ -349,7 +359,7 @@ def popular_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: kind string, topping_id int, topping_name string, times bigint, rank int.
     """
-    counts = (line_topping_changes(spark, data_dir)
+    counts = (_changes(unnumbered_lines(spark, data_dir))
               .where(F.col("topping_id").between(1, len(TOPPINGS)))
               .groupBy("kind", "topping_id").agg(F.count(F.lit(1)).alias("times")))
     w = Window.partitionBy("kind").orderBy(F.col("times").desc())
@@ -460,7 +470,7 @@ def delivery_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     surcharge = F.aggregate(known_extras, F.lit(0).cast("decimal(12,2)"),
                             lambda acc, x: (acc + _price_of(x, EXTRA_PRICE, DEFAULT_EXTRA_PRICE))
                             .cast("decimal(12,2)"))
-    per_order = (order_lines(spark, data_dir)
+    per_order = (unnumbered_lines(spark, data_dir)
                  .groupBy("order_id")
                  .agg(F.sum(_price_of(F.col("pizza_id"), LINE_PRICE, DEFAULT_LINE_PRICE))
                       .alias("base_revenue"),
@@ -478,50 +488,42 @@ def delivery_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- runners and ratings ------------------------------------------------------------
 
-def signups_per_week(registrations: DataFrame, date_col: str = "registration_date") -> DataFrame:
-    """Registrations per week counted from 1 January: days 1-7 are week 1, 8-14 week 2, ...
+def runner_signups_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runners registering in each week counted from 1 January: days 1-7 are week 1, 8-14 week 2.
 
+    Runners without a registration date form a row with NULL year and week.
     Columns: registration_year int, week int, week_start date, runners bigint.
     """
-    d = F.col(date_col)
-    year_start = F.make_date(F.year(d), F.lit(1), F.lit(1))
-    week = (F.floor(F.datediff(d, year_start) / 7) + 1).cast("int")
-    return (registrations.where(d.isNotNull())
-            .groupBy(F.year(d).cast("int").alias("registration_year"), week.alias("week"))
-            .agg(F.count(F.lit(1)).alias("runners"))
-            .withColumn("week_start", F.date_add(F.make_date("registration_year", F.lit(1), F.lit(1)),
-                                                 (F.col("week") - 1) * 7))
-            .select("registration_year", "week", "week_start", "runners"))
-
-
-def runner_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each runner's registration date, taken as the day of their first recorded pickup.
-
-    The dispatch table has no sign-up date, so the first day a runner picked
-    up an order stands in for it.
-    """
-    return (deliveries(spark, data_dir).groupBy("runner_id")
-            .agg(F.min(F.to_date("pickup_time")).alias("registration_date")))
+    day = F.col("registration_date")
+    year_start = F.make_date(F.year(day), F.lit(1), F.lit(1))
+    weeks = F.floor(F.datediff(day, year_start) / 7).cast("int")
+    return (read_table(spark, data_dir, "runners")
+            .groupBy(F.year(day).alias("registration_year"), (weeks + 1).alias("week"),
+                     F.date_add(year_start, weeks * 7).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("runners")))
 
 
-def runner_signups_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runners registering in each week counted from the start of the year.
+def delivery_duration_spread_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest minus shortest delivery duration per runner; NULL without a timed delivery.
 
-    Columns: registration_year int, week int, week_start date, runners bigint.
+    Columns: runner_id bigint, longest_min int, shortest_min int, spread_min int.
     """
-    return signups_per_week(runner_registrations(spark, data_dir))
+    minutes = F.when(~F.col("cancelled"), F.col("duration_min"))
+    return (deliveries(spark, data_dir).groupBy("runner_id")
+            .agg(F.max(minutes).alias("longest_min"), F.min(minutes).alias("shortest_min"))
+            .withColumn("spread_min", F.col("longest_min") - F.col("shortest_min")))
 
 
-def delivery_report(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
+def delivery_report_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful deliveries with the customer's rating, order, pickup, duration and speed.
 
-    ``ratings`` holds (order_id, rating); unrated deliveries keep a NULL rating.
+    Unrated deliveries keep a NULL rating.
     Columns: order_id bigint, customer_id bigint, runner_id bigint, rating int,
     order_time timestamp_ntz, pickup_time timestamp_ntz, pickup_wait_min bigint,
     duration_min int, distance_km decimal(8,2), speed_kmh double, items bigint.
     """
-    rated = ratings.select("order_id", F.col("rating").cast("int").alias("rating"))
-    return (delivery_metrics(spark, data_dir).join(rated, "order_id", "left")
+    return (delivery_metrics(spark, data_dir)
+            .join(read_table(spark, data_dir, "ratings"), "order_id", "left")
             .select("order_id", "customer_id", "runner_id", "rating", "order_time",
                     "pickup_time", "pickup_wait_min", "duration_min", "distance_km",
                     "speed_kmh", "items"))

@@ -1,17 +1,7 @@
--- Runners per week of their first pickup day, weeks counted from 1 January (days 1-7 are week 1).
-WITH d AS (
-  SELECT DISTINCT order_id, runner_id,
-    CASE WHEN regexp_full_match(trim(pickup_time), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-         THEN TRY_CAST(trim(pickup_time) AS TIMESTAMP) END AS pickup_time,
-    cancellation
-  FROM runner_orders
-), reg AS (
-  SELECT runner_id, min(pickup_time::DATE) AS registration_date FROM d GROUP BY runner_id
+-- Runners per week of registration, weeks counted from 1 January (days 1-7 are week 1).
+WITH r AS (
+  SELECT registration_date AS d, make_date(year(registration_date), 1, 1) AS y FROM runners
 )
-SELECT year(registration_date)::INTEGER AS registration_year,
-       (datediff('day', make_date(year(registration_date), 1, 1), registration_date) // 7 + 1)::INTEGER AS week,
-       (make_date(year(registration_date), 1, 1)
-         + INTERVAL 7 DAY * (datediff('day', make_date(year(registration_date), 1, 1), registration_date) // 7))::DATE AS week_start,
-       count(*) AS runners
-FROM reg WHERE registration_date IS NOT NULL
-GROUP BY 1, 2, 3
+SELECT year(d)::INTEGER AS registration_year, (datediff('day', y, d) // 7 + 1)::INTEGER AS week,
+       (y + INTERVAL 7 DAY * (datediff('day', y, d) // 7))::DATE AS week_start, count(*) AS runners
+FROM r GROUP BY 1, 2, 3

@@ -162,16 +162,15 @@ def drop_sparse_interests(spark: SparkSession, data_dir: str, min_months: int =
                           path: str | None = None) -> DataFrame:
     """Remove interests present in fewer than ``min_months`` months and report per month.
 
-    The labelled panel is written once, partitioned by the ``sparse`` flag, so
-    the filtered panel of kept interests is the ``sparse=false`` folder of the
-    written table; the report is read back from it.
+    The rows of the kept interests are written to ``path`` (a new location by
+    default).  The labelled panel is stored once, so that the written table and
+    the report come from a single pass.
     Columns: month_date date, rows_kept bigint, rows_removed bigint, interests_left bigint,
     removed_pct double.
     """
-    labelled = label_sparse(_dated(spark, data_dir), min_months)
-    written = materialize(spark, labelled, "interest_panel_by_sparsity", path,
-                          partition_by=["sparse"])
-    return (written.groupBy("month_date")
+    labelled = pin(label_sparse(_dated(spark, data_dir), min_months), "interest_panel_by_sparsity")
+    materialize(spark, labelled.where(~F.col("sparse")).drop("sparse"), "dense_interest_panel", path)
+    return (labelled.groupBy("month_date")
             .agg(F.count_if(~F.col("sparse")).alias("rows_kept"),
                  F.count_if("sparse").alias("rows_removed"),
                  F.count_distinct(F.when(~F.col("sparse"), F.col("interest_id")))

@@ -84,6 +84,14 @@ def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_totals(spark, data_dir)
 
 
+def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity sold, gross revenue before discount and exact discount over all products.
+
+    Columns: qty bigint, gross_revenue decimal(24,2), discount decimal(26,4).
+    """
+    return sales_lines(spark, data_dir).agg(*_sales_sums())
+
+
 def level_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, revenue and discount per category and per (category, segment).
 

@@ -33,6 +33,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("exclusions", S), ("extras", S), ("order_time", TS)),
     "runner_orders": _schema(("order_id", L), ("runner_id", L), ("pickup_time", S),
                              ("distance", S), ("duration", S), ("cancellation", S)),
+    "runners": _schema(("runner_id", L), ("registration_date", DATE)),
+    "ratings": _schema(("order_id", L), ("rating", I)),
     # Subscriptions.
     "subscriptions": _schema(("customer_id", L), ("plan_id", I), ("start_date", DATE)),
     # Banking.

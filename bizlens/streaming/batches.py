@@ -64,16 +64,18 @@ class BatchTable:
             out = out.withColumn(BUCKET, self.bucket_of(self.bucket_by))
             folders.append(BUCKET)
         if folders:
-            # Gather each folder into one task first, so a batch writes one file
-            # per folder rather than one per task and folder.
-            out.repartition(*folders).write.partitionBy(*folders).parquet(path)
+            # Gather each folder's rows, so a batch writes few files per folder;
+            # adaptive execution splits a folder that is too large for one task.
+            out.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
         else:
             out.write.parquet(path)
 
     def _stored(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.stored_schema).parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.stored_schema)
 
     def rows(self, before: int | None = None, upto: int | None = None) -> DataFrame:

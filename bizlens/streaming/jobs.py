@@ -169,7 +169,8 @@ def hourly_counts_handler(log: BatchTable, table: BatchTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = ["visit_id", "sequence_number"]
         rows = (batch.select("visit_id", "sequence_number",
-                             F.date_trunc("hour", "event_time").alias("hour_start"), "event_type",
+                             F.date_trunc("hour", "event_time").cast("timestamp_ntz")
+                             .alias("hour_start"), "event_type",
                              F.trunc(F.to_date("event_time"), "month").alias("event_month"))
                 .dropDuplicates(keys))
         # A repeat is an identical copy, so it has the same event month.  The few
@@ -236,7 +237,9 @@ def visit_handler(log: BatchTable, table: BatchTable, pages: DataFrame, users: D
                                                                  log.bucket_of("visit_id"))
         events = (log.rows(upto=batch_id).join(touched, ["bucket", "visit_id"], "left_semi")
                   .drop("batch", "bucket"))
-        visits = clickstream.visit_rows(clickstream.dedupe_events(events), pages, users,
+        # A visit has one cookie, so the batch names all users that it can concern.
+        known = users.join(batch.select("cookie_id").distinct(), "cookie_id", "left_semi")
+        visits = clickstream.visit_rows(clickstream.dedupe_events(events), pages, known,
                                         campaigns)
         table.append(visits, batch_id)
         batch.unpersist()

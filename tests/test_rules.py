@@ -95,3 +95,23 @@ def test_campaign_matched_once_per_visit_latest_start_wins(spark, scratch_dir):
     assert rows["v1"].cart_adds == 2 and rows["v1"].cart_products == "Trail Lantern, Camp Stove"
     assert rows["v2"].campaign_name is None and rows["v2"].user_id is None
     assert rows["v2"].cart_products is None and rows["v2"].impressions == 1
+
+
+def test_ratios_round_once(spark):
+    from bizlens.functions import round_half_up_ratio
+
+    rows = [(100, 20_001, "0.00"), (1_000_150, 20_001, "50.00"), (1, 200, "0.01"), (-1, 200, "-0.01"),
+            (7, 3, "2.33"), (5, 0, None), (None, 3, None)]
+    df = spark.createDataFrame([(n, d) for n, d, _ in rows], "n long, d long")
+    got = [r[0] for r in df.select(round_half_up_ratio("n", "d")).collect()]
+    assert [None if g is None else str(g) for g in got] == [w for _, _, w in rows]
+
+
+def test_written_panel_holds_no_sparse_interest(spark, data_root, scratch_dir):
+    from bizlens.plans import interests
+
+    path = f"{scratch_dir}/dense"
+    report = interests.drop_sparse_interests(spark, f"{data_root}/sf0.001", path=path)
+    panel = spark.read.parquet(path)
+    assert panel.groupBy("interest_id").agg({"month_date": "count"}).where("`count(month_date)` < 6").count() == 0
+    assert panel.count() == sum(r.rows_kept for r in report.collect())
