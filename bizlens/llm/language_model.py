@@ -248,7 +248,7 @@ def word_scores(counts: DataFrame, model: WordRestaurant, draws: int = 4) -> Dat
     return counts.select("word", "count").mapInArrow(run, "word binary, count long, log10p double")
 
 
-def score_texts(docs: DataFrame, learn: Column, frequent_words: int = 200_000) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, frequent_words: int = 100_000) -> DataFrame:
     """Fit the model to the documents with ``learn`` and score all documents.
 
     Adds ``n_tokens``, ``n_known`` (tokens seen in learning), ``train_tokens``,
