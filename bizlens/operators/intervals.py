@@ -1,36 +1,43 @@
 """Point-in-interval matching without a nested-loop join.
 
 Spark has no range join; a plain ``BETWEEN`` condition becomes a nested loop.
-Instead each interval is expanded into the calendar days it touches, points
-join to those day rows on an equality key, and the exact bounds are checked
-afterwards.  The expanded side grows with total interval length in days, not
-with the number of points, and the join is an ordinary hash join.
+Instead the intervals are laid out by calendar day: one row per day lists the
+intervals that touch it, the latest start first.  Points join to that row on
+their day, an equality key, and take the first interval that holds them.  No
+point is duplicated, so the points are read and moved once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.operators.sizing import checked_broadcast
+
+
+def _latest_first(a: Column, b: Column) -> Column:
+    return (F.when(a["s"] > b["s"], -1).when(a["s"] < b["s"], 1)
+            .when(a["rank"] < b["rank"], -1).when(a["rank"] > b["rank"], 1).otherwise(0))
+
 
 def match_latest_interval(points: DataFrame, intervals: DataFrame, point_ts: str,
-                          start: str, end: str, carry: Sequence[str],
-                          key: str) -> DataFrame:
+                          start: str, end: str, carry: Sequence[str]) -> DataFrame:
     """Left-join each point to the interval with ``start <= point_ts <= end`` and the latest start.
 
-    ``key`` identifies a point (one output row per key); ``carry`` names the
-    interval columns to bring along (NULL when no interval matches).  Ties on
-    the start are broken by the carried columns, so the result is repeatable.
+    ``carry`` names the interval columns to bring along (NULL when no interval
+    matches).  Ties on the start are broken by the carried columns, NULL last,
+    so the result is repeatable.
     """
-    days = (intervals
-            .select(*carry, F.col(start).alias("__s"), F.col(end).alias("__e"))
-            .withColumn("__day", F.explode(F.sequence(F.to_date("__s"), F.to_date("__e")))))
-    probe = points.select(key, F.col(point_ts).alias("__t")).withColumn("__day", F.to_date("__t"))
-    hits = (probe.join(days, "__day")
-            .where((F.col("__s") <= F.col("__t")) & (F.col("__t") <= F.col("__e"))))
-    order = [F.col("__s").desc()] + [F.col(c).asc_nulls_last() for c in carry]
-    best = (hits.withColumn("__rn", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-            .where(F.col("__rn") == 1).select(key, *carry))
-    return points.join(best, key, "left")
+    # NULL sorts first within a struct, so a flag before each value puts it last.
+    rank = F.struct(*[x for i, c in enumerate(carry)
+                      for x in (F.col(c).isNull().alias(f"missing_{i}"), F.col(c).alias(f"value_{i}"))])
+    days = (intervals.where(F.col(start) <= F.col(end))
+            .select(F.struct(F.col(start).alias("s"), F.col(end).alias("e"), rank.alias("rank")).alias("i"))
+            .withColumn("__day", F.explode(F.sequence(F.to_date("i.s"), F.to_date("i.e"))))
+            .groupBy("__day").agg(F.array_sort(F.collect_list("i"), _latest_first).alias("__intervals")))
+    holds = F.filter("__intervals", lambda i: (i["s"] <= F.col(point_ts)) & (F.col(point_ts) <= i["e"]))
+    found = (points.withColumn("__day", F.to_date(point_ts)).join(checked_broadcast(days), "__day", "left")
+             .withColumn("__found", F.get(holds, F.lit(0))["rank"]))
+    return found.select(*points.columns, *[F.col("__found")[f"value_{i}"].alias(c) for i, c in enumerate(carry)])

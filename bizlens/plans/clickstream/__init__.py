@@ -104,7 +104,7 @@ def visit_rows(ev: DataFrame, page_table: DataFrame, user_table: DataFrame,
     # Campaigns are matched while the visits are still partitioned by visit id;
     # the user lookup, which partitions by cookie, comes last.
     with_campaign = match_latest_interval(per_visit, campaign_table, "visit_start",
-                                          "start_date", "end_date", ["campaign_name"], "visit_id")
+                                          "start_date", "end_date", ["campaign_name"])
     return with_campaign.join(user_table, "cookie_id", "left").select(*VISIT_COLUMNS)
 
 
@@ -137,10 +137,9 @@ def user_cookie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: users bigint, cookies bigint, avg_cookies_per_user double.
     """
     u = read_table(spark, data_dir, "web_users").select("user_id", "cookie_id")
-    per_user = u.groupBy("user_id").agg(F.count_distinct("cookie_id").alias("n"))
-    users_n = per_user.agg(F.count(F.lit(1)).alias("users"))
-    cookies_n = u.agg(F.count_distinct("cookie_id").alias("cookies"))
-    return (users_n.crossJoin(cookies_n)
+    # In a struct, a missing user counts as one user.
+    return (u.agg(F.count_distinct(F.struct("user_id")).alias("users"),
+                  F.count_distinct("cookie_id").alias("cookies"))
             .withColumn("avg_cookies_per_user", ratio("cookies", "users")))
 
 

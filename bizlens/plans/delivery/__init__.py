@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import (clean_text, is_placeholder, leading_decimal, leading_integer,
@@ -120,7 +120,10 @@ def clean_order_lines(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned dispatch rows, lazily: one row per order with typed pickup, distance, duration."""
-    raw = read_table(spark, data_dir, "runner_orders").distinct()
+    return _typed_deliveries(read_table(spark, data_dir, "runner_orders").distinct())
+
+
+def _typed_deliveries(raw: DataFrame) -> DataFrame:
     pickup = clean_text("pickup_time")
     reason = clean_text("cancellation")
     return raw.select(
@@ -134,11 +137,11 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         reason.isNotNull().alias("cancelled"))
 
 
-def measure_parse_failures(raw: DataFrame) -> DataFrame:
-    """One row: dispatch rows whose non-placeholder distance or duration did not parse."""
+def unparsed_measure() -> Column:
+    """Whether a dispatch row has a distance or duration that is no placeholder and did not parse."""
     bad_distance = ~is_placeholder("distance") & leading_decimal("distance").isNull()
     bad_duration = ~is_placeholder("duration") & leading_integer("duration").isNull()
-    return raw.agg(F.count_if(bad_distance | bad_duration).alias("unparsed_rows"))
+    return bad_distance | bad_duration
 
 
 def clean_runner_orders(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -150,10 +153,12 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, path: str | None = N
     Columns: order_id bigint, runner_id bigint, pickup_time timestamp_ntz,
     distance_km decimal(8,2), duration_min int, cancellation string, cancelled boolean.
     """
-    table = materialize(spark, deliveries(spark, data_dir), "clean_runner_orders", path)
-    raw = read_table(spark, data_dir, "runner_orders").distinct()
-    unparsed = measure_parse_failures(raw).first()["unparsed_rows"]
-    log.info("clean_runner_orders: %d rows with an unparsable distance or duration", unparsed)
+    seen = Observation("dispatch rows")
+    raw = read_table(spark, data_dir, "runner_orders").distinct().observe(
+        seen, F.count_if(unparsed_measure()).alias("unparsed"))
+    table = materialize(spark, _typed_deliveries(raw), "clean_runner_orders", path)
+    if unparsed := seen.get["unparsed"]:
+        log.warning("clean_runner_orders: %d rows with an unparsable distance or duration", unparsed)
     return table
 
 

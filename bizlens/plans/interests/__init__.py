@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import make_month_date, pct
@@ -37,7 +37,12 @@ def _with_month(raw: DataFrame) -> DataFrame:
 def panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned metric rows, lazily (see :func:`clean_interest_metrics`)."""
     raw = read_table(spark, data_dir, "interest_metrics").distinct()
-    return _with_month(raw).where(F.col("interest_id").isNotNull()).select(*PANEL_COLUMNS)
+    return _panel(raw)
+
+
+def _panel(distinct_rows: DataFrame) -> DataFrame:
+    return (_with_month(distinct_rows).where(F.col("interest_id").isNotNull())
+            .select(*PANEL_COLUMNS))
 
 
 def clean_interest_metrics(spark: SparkSession, data_dir: str, path: str | None = None
@@ -50,10 +55,12 @@ def clean_interest_metrics(spark: SparkSession, data_dir: str, path: str | None
     Columns: month_date date, interest_id bigint, composition double, index_value double,
     ranking int, percentile_ranking double.
     """
-    table = materialize(spark, panel_rows(spark, data_dir), "clean_interest_metrics", path)
-    deleted = (read_table(spark, data_dir, "interest_metrics").distinct()
-               .where(F.col("interest_id").isNull()).count())
-    log.info("clean_interest_metrics: %d rows without an interest id deleted", deleted)
+    seen = Observation("interest rows")
+    raw = read_table(spark, data_dir, "interest_metrics").distinct().observe(
+        seen, F.count_if(F.col("interest_id").isNull()).alias("deleted"))
+    table = materialize(spark, _panel(raw), "clean_interest_metrics", path)
+    if deleted := seen.get["deleted"]:
+        log.warning("clean_interest_metrics: %d rows without an interest id deleted", deleted)
     return table
 
 
@@ -129,7 +136,7 @@ def interest_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: months_present bigint, interests bigint, cumulative_pct double, total_months bigint.
     """
-    dated = _dated(spark, data_dir)
+    dated = pin(_dated(spark, data_dir).select("interest_id", "month_date").distinct(), "interest_months")
     levels = (months_per_interest(dated).groupBy("months_present")
               .agg(F.count(F.lit(1)).alias("interests")))
     total_months = dated.agg(F.count_distinct("month_date").alias("total_months"))

@@ -9,7 +9,9 @@ parts of type ``'PROMO'``; they earn double points.
 The purchase table is a join of the two largest tables on the order key
 (a sort-merge join at scale) followed by a join to parts on the part key;
 every job reduces it with partial aggregates before any per-customer window,
-so the windows see one row per customer and day, not per line.
+so the windows see one row per customer and day, not per line.  Jobs that need
+more than one view of the purchases (join dates, edge days, ranks) store them
+once, reduced to customer, day and product with a count.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from bizlens.functions import money
 from bizlens.operators import keep_max
 from bizlens.operators.ranking import with_group_edge
 from bizlens.sources import read_table
+from bizlens.sources.sinks import pin
 
 BONUS_TYPE = "PROMO"
 POINTS_PER_UNIT = 10
@@ -45,12 +48,17 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
                     "product_name", "price", F.coalesce("bonus", F.lit(False)).alias("bonus")))
 
 
-def members(spark: SparkSession, data_dir: str, bought: DataFrame | None = None) -> DataFrame:
-    """Members and their join date: eligible customers' third distinct purchase day.
+def daily_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases, stored once: one row per customer, day and product with their number ``n``."""
+    bought = purchases(spark, data_dir)
+    return pin(bought.groupBy(*bought.columns).agg(F.count(F.lit(1)).alias("n")), "daily_items")
+
+
+def members(spark: SparkSession, data_dir: str, bought: DataFrame) -> DataFrame:
+    """Members and their join date: eligible customers' third distinct purchase day in ``bought``.
 
     Purchases without a date do not count as purchase days.
     """
-    bought = bought if bought is not None else purchases(spark, data_dir)
     eligible = (read_table(spark, data_dir, "customer").select(F.col("c_custkey").alias("customer_id"))
                 .where(F.col("customer_id") % 3 != 0))
     days = (bought.where(F.col("order_date").isNotNull())
@@ -76,8 +84,9 @@ def first_day_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: customer_id bigint, first_day date, product_id bigint, product_name string.
     """
-    day_items = (purchases(spark, data_dir)
-                 .select("customer_id", "order_date", "product_id", "product_name").distinct())
+    day_items = pin(purchases(spark, data_dir)
+                    .select("customer_id", "order_date", "product_id", "product_name").distinct(),
+                    "day_items")
     return (with_group_edge(day_items, ["customer_id"], F.min("order_date"))
             .where(F.col("order_date") == F.col("__edge"))
             .select("customer_id", F.col("__edge").alias("first_day"), "product_id",
@@ -105,7 +114,8 @@ def favourite_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _member_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    bought = purchases(spark, data_dir)
+    """The daily items of members, with their join date."""
+    bought = daily_items(spark, data_dir)
     return bought.join(members(spark, data_dir, bought), "customer_id")
 
 
@@ -147,7 +157,8 @@ def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return (_member_purchases(spark, data_dir).where(F.col("order_date") < F.col("join_date"))
             .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("spend")))
+            .agg(F.sum("n").alias("items"),
+                 F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("spend")))
 
 
 def _points(doubled: Column) -> Column:
@@ -176,7 +187,7 @@ def promo_points(spark: SparkSession, data_dir: str,
     days = F.datediff("order_date", "join_date")
     doubled = days.between(0, PROMO_DAYS - 1) | F.col("bonus")
     return (mp.groupBy("customer_id")
-            .agg(F.sum(_points(doubled)).cast("decimal(24,2)").alias("points")))
+            .agg(F.sum(_points(doubled) * F.col("n")).cast("decimal(24,2)").alias("points")))
 
 
 def member_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +196,7 @@ def member_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: customer_id bigint, order_date date, product_id bigint, product_name string,
     price decimal(12,2), member string, ranking int.
     """
-    bought = purchases(spark, data_dir)
+    bought = daily_items(spark, data_dir)
     flagged = (bought.join(members(spark, data_dir, bought), "customer_id", "left")
                .withColumn("member", F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y"))
                            .otherwise(F.lit("N"))))
@@ -195,5 +206,6 @@ def member_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                 Window.partitionBy("customer_id").orderBy("order_date")).cast("int"))
             .withColumn("member", F.lit("Y")))
     return (flagged.join(days, ["customer_id", "order_date", "member"], "left")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
             .select("customer_id", "order_date", "product_id", "product_name", "price",
                     "member", "ranking"))

@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import money, pct
-from bizlens.operators import approx_percentiles, exact_percentiles, top_with_ties, with_share
+from bizlens.operators import exact_percentiles, top_with_ties, with_share
+from bizlens.operators.ranking import with_group_edge
 from bizlens.sources import read_table
+from bizlens.sources.sinks import pin
 
 REVENUE_QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 COMBINATION_SIZE = 3
@@ -36,14 +38,18 @@ def hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("p_name").alias("style_name"))
 
 
-def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Priced sales lines: txn_id, product_id, qty, price, discount (whole percent)."""
+def sales_lines(spark: SparkSession, data_dir: str, **names: str) -> DataFrame:
+    """Priced sales lines: txn_id, product_id, qty, price, discount (whole percent).
+
+    ``names`` adds columns of the product table, by their new names.
+    """
     lines = read_table(spark, data_dir, "lineitem").select(
         F.col("l_orderkey").alias("txn_id"), F.col("l_partkey").alias("product_id"),
         F.col("l_quantity").cast("int").alias("qty"),
         F.round(F.col("l_discount") * 100).cast("int").alias("discount"))
     prices = read_table(spark, data_dir, "part").select(
-        F.col("p_partkey").alias("product_id"), money("p_retailprice").alias("price"))
+        F.col("p_partkey").alias("product_id"), money("p_retailprice").alias("price"),
+        *[F.col(source).alias(name) for name, source in names.items()])
     return lines.join(prices, "product_id")
 
 
@@ -98,8 +104,7 @@ def level_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: level string, category_name string, segment_name string, qty bigint,
     gross_revenue decimal(24,2), discount decimal(26,4).
     """
-    names = hierarchy(spark, data_dir).select("product_id", "category_name", "segment_name")
-    lines = sales_lines(spark, data_dir).join(names, "product_id")
+    lines = sales_lines(spark, data_dir, category_name="p_type", segment_name="p_brand")
     per_segment = lines.groupBy("category_name", "segment_name").agg(
         F.sum("qty").alias("qty"), F.sum(_gross()).alias("g"), F.sum(_discount_cents()).alias("d"))
     segments = per_segment.select(F.lit("segment").alias("level"), "category_name",
@@ -165,11 +170,10 @@ def approx_transaction_revenue_quartiles(spark: SparkSession, data_dir: str,
 
     Columns: transactions bigint, p25 decimal(24,2), p50 decimal(24,2), p75 decimal(24,2).
     """
-    txns = transactions(spark, data_dir)
-    count = txns.agg(F.count(F.lit(1)).alias("transactions"))
-    q = approx_percentiles(txns, "revenue", REVENUE_QUARTILES, accuracy=accuracy)
-    return count.crossJoin(q).select(
-        "transactions", *[F.col(n).cast("decimal(24,2)").alias(n) for n in REVENUE_QUARTILES])
+    return transactions(spark, data_dir).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        *[F.percentile_approx("revenue", p / 100, accuracy).cast("decimal(24,2)").alias(n)
+          for n, p in REVENUE_QUARTILES.items()])
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -205,9 +209,12 @@ def revenue_share_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: level string, parent string, child string, revenue decimal(24,2), pct double.
     """
     names = hierarchy(spark, data_dir).select("product_id", "category_name", "segment_name")
-    prod = (product_totals(spark, data_dir).select("product_id", F.col("gross_revenue").alias("revenue"))
-            .join(names, "product_id"))
-    products = with_share(prod, "revenue", ["category_name", "segment_name"]).select(
+    # Stored once, as products and their segments' totals both read it.  The totals are joined
+    # back, so that a segment with most of the products is not gathered in one task.
+    prod = pin(product_totals(spark, data_dir).select("product_id", F.col("gross_revenue").alias("revenue"))
+               .join(names, "product_id"), "product_revenue")
+    in_segment = with_group_edge(prod, ["category_name", "segment_name"], F.sum("revenue"))
+    products = in_segment.withColumn("pct", pct("revenue", "__edge")).select(
         F.lit("product").alias("level"),
         F.concat(F.col("category_name"), F.lit(" / "), F.col("segment_name")).alias("parent"),
         F.col("product_id").cast("string").alias("child"), "revenue", "pct")
@@ -228,42 +235,61 @@ def product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: product_id bigint, txns bigint, pct double.
     """
-    lines = sales_lines(spark, data_dir)
-    per_product = (lines.select("product_id", F.when(F.col("qty") >= 1, F.col("txn_id")).alias("t"))
-                   .groupBy("product_id").agg(F.count_distinct("t").alias("txns")))
-    total = lines.agg(F.count_distinct("txn_id").alias("all_txns"))
+    # One row per transaction and product, stored once: both counts are taken from it.
+    held = pin(sales_lines(spark, data_dir).groupBy("txn_id", "product_id")
+               .agg(F.coalesce(F.max("qty") >= 1, F.lit(False)).alias("sold")), "products_in_transactions")
+    per_product = held.groupBy("product_id").agg(
+        F.count_if(F.col("sold") & F.col("txn_id").isNotNull()).alias("txns"))
+    total = held.agg(F.count_distinct("txn_id").alias("all_txns"))
     return (per_product.crossJoin(F.broadcast(total))
             .select("product_id", "txns", pct("txns", "all_txns").alias("pct")))
 
 
-def top_product_combinations(spark: SparkSession, data_dir: str,
-                             size: int = COMBINATION_SIZE) -> DataFrame:
-    """The most frequent set of three distinct brands bought together in one transaction.
-
-    Each transaction's distinct brands are gathered once (one scan of the sales
-    lines, one shuffle by transaction).  Transactions with the same brand set
-    are then collapsed into one weighted row, so subsets are formed once per
-    distinct set rather than once per transaction.  Before subsets are formed,
-    brands that cannot reach the best count are pruned: the count of the set
-    of the three most common brands is an exact lower bound on the best
-    count, and a brand found in fewer transactions than that cannot belong to
-    a winning set.  Weighted subset counts are then summed with a partial
-    aggregate.
-    Columns: item_1 string, item_2 string, item_3 string, txns bigint.
-    """
-    if size != 3:
-        raise ValueError("only sets of three items are supported")
+def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct baskets: ``items`` (the sorted brands of a transaction) and ``weight`` (transactions)."""
     brands = read_table(spark, data_dir, "part").select(
         F.col("p_partkey").alias("product_id"), F.col("p_brand").alias("item"))
-    baskets = (read_table(spark, data_dir, "lineitem")
-               .select(F.col("l_orderkey").alias("txn_id"), F.col("l_partkey").alias("product_id"))
-               .join(brands, "product_id").where(F.col("item").isNotNull())
-               .groupBy("txn_id").agg(F.sort_array(F.collect_set("item")).alias("items")))
-    sets = (baskets.where(F.size("items") >= 3)
+    return (read_table(spark, data_dir, "lineitem")
+            .select(F.col("l_orderkey").alias("txn_id"), F.col("l_partkey").alias("product_id"))
+            .join(brands, "product_id").where(F.col("item").isNotNull())
+            .groupBy("txn_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
             .groupBy("items").agg(F.count(F.lit(1)).alias("weight")))
+
+
+def subsets(sets: DataFrame, items: str, size: int) -> DataFrame:
+    """All subsets of ``size`` members of each row's sorted ``items``, as ``subset``.
+
+    The members are chosen one after another, each by an explode of its own, so
+    the subsets of a large set are streamed and never held in one row.
+    """
+    out = sets.withColumn("subset", F.slice(items, 1, 0)).withColumn("__at", F.lit(0))
+    for left in range(size, 0, -1):
+        last = F.size(items) - left + 1
+        out = (out.where(last > F.col("__at"))
+               .withColumn("__at", F.explode(F.sequence(F.col("__at") + 1, last)))
+               .withColumn("subset", F.concat("subset", F.array(F.element_at(items, F.col("__at"))))))
+    return out.drop("__at")
+
+
+def top_product_combinations(spark: SparkSession, data_dir: str, size: int = COMBINATION_SIZE,
+                             exact_size: bool = False) -> DataFrame:
+    """The most frequent set of ``size`` distinct brands bought together in one transaction.
+
+    With ``exact_size`` only transactions with no other brand count.
+
+    Transactions with the same brands are collapsed into one weighted row
+    first, so subsets are formed once per distinct basket.  Before that, brands
+    that cannot reach the best count are pruned: the count of the set of the
+    most common brands is an exact lower bound on the best count, and a brand
+    found in fewer transactions than that cannot belong to a winning set.  Each
+    member of the set has a column of its own.
+    Columns: item_1 string, item_2 string, item_3 string, txns bigint.
+    """
+    enough = F.size("items") == size if exact_size else F.size("items") >= size
+    sets = pin(baskets(spark, data_dir).where(enough), "baskets")
     set_items = sets.select("items", "weight", F.explode("items").alias("item"))
     support = set_items.groupBy("item").agg(F.sum("weight").alias("support"))
-    seed = (support.orderBy(F.col("support").desc(), F.col("item")).limit(3)
+    seed = (support.orderBy(F.col("support").desc(), F.col("item")).limit(size)
             .agg(F.sort_array(F.collect_list("item")).alias("seed")))
     contains_seed = F.size(F.array_except("seed", "items")) == 0
     bound = (sets.crossJoin(F.broadcast(seed))
@@ -272,17 +298,8 @@ def top_product_combinations(spark: SparkSession, data_dir: str,
     frequent = (support.crossJoin(F.broadcast(bound)).where(F.col("support") >= F.col("bound"))
                 .select("item"))
     kept = (set_items.join(frequent, "item", "left_semi")
-            .groupBy("items", "weight").agg(F.sort_array(F.collect_list("item")).alias("kept"))
-            .where(F.size("kept") >= 3))
-    n = F.size("kept")
-    idx = F.sequence(F.lit(0), n - 1)
-    triples = F.flatten(F.transform(idx, lambda i: F.flatten(F.transform(
-        F.filter(idx, lambda j: j > i), lambda j: F.transform(
-            F.filter(idx, lambda m: m > j),
-            lambda m: F.struct(F.element_at("kept", i + 1).alias("item_1"),
-                               F.element_at("kept", j + 1).alias("item_2"),
-                               F.element_at("kept", m + 1).alias("item_3")))))))
-    counts = (kept.select(F.explode(triples).alias("t"), "weight")
-              .groupBy("t.item_1", "t.item_2", "t.item_3")
+            .groupBy("items", "weight").agg(F.sort_array(F.collect_list("item")).alias("kept")))
+    counts = (subsets(kept, "kept", size).groupBy("subset")
               .agg(F.sum("weight").cast("bigint").alias("txns")))
-    return top_with_ties(counts, "txns", 1)
+    return top_with_ties(counts, "txns", 1).select(
+        *[F.element_at("subset", i).alias(f"item_{i}") for i in range(1, size + 1)], "txns")

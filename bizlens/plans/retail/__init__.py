@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import (parse_day_month_short_year, pct, ratio, round_half_up_ratio,
@@ -68,15 +68,6 @@ def weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(read_table(spark, data_dir, "weekly_sales"))
 
 
-def week_date_problems(raw: DataFrame) -> DataFrame:
-    """One row: distinct week-date texts that do not parse, and those that are not Mondays."""
-    parsed = parse_day_month_short_year("week_date")
-    texts = raw.select("week_date", parsed.alias("d")).distinct()
-    return texts.agg(F.count_if(F.col("d").isNull()).alias("unparsed"),
-                     F.count_if(F.col("d").isNotNull() & (F.dayofweek("d") != 2))
-                     .alias("not_monday"))
-
-
 def clean_weekly_sales(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the clean weekly sales table to a new location and return it.
 
@@ -89,11 +80,14 @@ def clean_weekly_sales(spark: SparkSession, data_dir: str, path: str | None = No
     region string, platform string, segment string, age_band string, demographic string,
     customer_type string, transactions int, sales bigint, avg_transaction decimal(12,2).
     """
-    raw = read_table(spark, data_dir, "weekly_sales")
-    table = materialize(spark, clean_rows(raw), "clean_weekly_sales", path)
-    problems = week_date_problems(raw).first()
-    log.info("clean_weekly_sales: %d week dates unparsed, %d not on a Monday",
-             problems["unparsed"], problems["not_monday"])
+    seen = Observation("weekly rows")
+    rows = weekly_rows(spark, data_dir).observe(
+        seen, F.count_if(F.col("week_date").isNull()).alias("unparsed"),
+        F.count_if(F.dayofweek("week_date") != 2).alias("not_monday"))
+    table = materialize(spark, rows, "clean_weekly_sales", path)
+    if any(problems := (seen.get["unparsed"], seen.get["not_monday"])):
+        log.warning("clean_weekly_sales: %d rows whose week date does not parse, %d off a Monday",
+                    *problems)
     return table
 
 
@@ -171,9 +165,12 @@ def avg_transaction_by_year_platform(spark: SparkSession, data_dir: str) -> Data
                  F.avg(F.col("avg_transaction").cast("double")).alias("row_avg")))
 
 
-def _window_sums(df: DataFrame, keys: list[str], baseline_week: int, spans=SPANS
-                 ) -> DataFrame:
-    """Per key and span n: sales of weeks [b-n, b-1] and [b, b+n-1], change and percent."""
+def _window_sums(df: DataFrame, keys: list[str], baseline_week: int, spans=SPANS,
+                 every_key: bool = False) -> DataFrame:
+    """Per key and span n: sales of weeks [b-n, b-1] and [b, b+n-1], change and percent.
+
+    With ``every_key``, keys without a row in these weeks are returned too, with sums of 0.
+    """
     wk = F.col("week_number")
     aggs = []
     for n in spans:
@@ -182,7 +179,8 @@ def _window_sums(df: DataFrame, keys: list[str], baseline_week: int, spans=SPANS
         aggs.append(F.sum(F.when(wk.between(baseline_week, baseline_week + n - 1), F.col("sales")))
                     .alias(f"after_{n}"))
     widest = max(spans)
-    near = df.where(wk.between(baseline_week - widest, baseline_week + widest - 1))
+    near = df if every_key else df.where(
+        wk.between(baseline_week - widest, baseline_week + widest - 1))
     sums = near.groupBy(*keys).agg(*aggs) if keys else near.agg(*aggs)
     per_span = F.explode(F.array(*[
         F.struct(F.lit(n).alias("weeks"),
@@ -214,17 +212,7 @@ def before_after_all_years(spark: SparkSession, data_dir: str, baseline: dt.date
     change bigint, pct double.
     """
     b = _sunday_week_of(baseline)
-    rows = _dated(spark, data_dir)
-    years = rows.select("calendar_year").distinct()
-    sums = _window_sums(rows, ["calendar_year"], b)
-    # Years with no rows near the baseline weeks still get zero rows.
-    spans = spark.createDataFrame([(n,) for n in SPANS], "weeks int")
-    return (years.crossJoin(F.broadcast(spans))
-            .join(sums, ["calendar_year", "weeks"], "left")
-            .select("calendar_year", "weeks",
-                    F.coalesce("before_sales", F.lit(0)).cast("bigint").alias("before_sales"),
-                    F.coalesce("after_sales", F.lit(0)).cast("bigint").alias("after_sales"),
-                    F.coalesce("change", F.lit(0)).cast("bigint").alias("change"), "pct"))
+    return _window_sums(_dated(spark, data_dir), ["calendar_year"], b, every_key=True)
 
 
 def worst_impact_dimension(spark: SparkSession, data_dir: str, baseline: dt.date = BASELINE,

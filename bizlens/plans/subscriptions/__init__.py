@@ -129,10 +129,12 @@ def plan_after_trial_mix(spark: SparkSession, data_dir: str, n: int = 2) -> Data
     Columns: plan_id int, plan_name string, customers bigint, pct double.
     """
     s = steps(spark, data_dir)
-    total = s.agg(F.count_distinct("customer_id").alias("all_customers"))
-    at_n = (s.where(F.col("step") == n).groupBy("plan_id")
-            .agg(F.count(F.lit(1)).alias("customers")))
-    return (with_plans(spark, at_n).crossJoin(F.broadcast(total))
+    # Every customer has one first step, so the plans' first steps add up to all customers.
+    first = (F.col("step") == 1) & F.col("customer_id").isNotNull()
+    per_plan = (s.groupBy("plan_id").agg(F.count_if(F.col("step") == n).alias("customers"),
+                                         F.count_if(first).alias("__first"))
+                .withColumn("all_customers", F.sum("__first").over(Window.partitionBy())))
+    return (with_plans(spark, per_plan.where(F.col("customers") > 0))
             .select("plan_id", "plan_name", "customers",
                     pct("customers", "all_customers").alias("pct")))
 
