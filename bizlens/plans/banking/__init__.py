@@ -228,3 +228,27 @@ def node_reallocations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("prev_node").isNotNull() & (F.col("prev_node") != F.col("node_id")))
         .alias("node_changes"),
         F.count_if(F.col("prev_node") == F.col("node_id")).alias("repeated_stays"))
+
+
+def overdraft_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a customer's balance was below zero at the end of the day.
+
+    A period ends on the customer's next day with a balance of zero or more,
+    and is open (NULL end and length) if there is none.
+    Columns: customer_id bigint, start_date date, end_date date, days int, lowest_balance bigint.
+    """
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    days = (transactions(spark, data_dir).select("customer_id", "txn_date", signed_amount().alias("signed"))
+            .where(F.col("signed").isNotNull())
+            .groupBy("customer_id", "txn_date").agg(F.sum("signed").alias("net"))
+            .withColumn("balance", F.sum("net").over(so_far)).withColumn("below", F.col("balance") < 0))
+    begins = F.col("below") & ~F.lag("below", 1, False).over(by_day)
+    periods = (days.withColumn("begins", begins)
+               .withColumn("period", F.count_if("begins").over(so_far)).where(F.col("period") > 0)
+               .groupBy("customer_id", "period")
+               .agg(F.min("txn_date").alias("start_date"),
+                    F.min(F.when(~F.col("below"), F.col("txn_date"))).alias("end_date"),
+                    F.min("balance").alias("lowest_balance")))
+    return periods.select("customer_id", "start_date", "end_date",
+                          F.datediff("end_date", "start_date").alias("days"), "lowest_balance")

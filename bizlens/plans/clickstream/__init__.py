@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_start, pct, ratio
-from bizlens.operators import checked_broadcast, match_latest_interval, top_with_ties
+from bizlens.operators import checked_broadcast, match_latest_interval, top_with_ties, with_share
 from bizlens.sources import materialize, read_table
 
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
@@ -378,3 +378,23 @@ def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("cookie_id").alias("cookies"),
                  F.min("visit_start").alias("first_visit"),
                  F.max("visit_start").alias("last_visit")))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page is followed by every other within a visit, or ends it.
+
+    Page views follow each other by sequence number; the last one of a visit
+    leads to a NULL page, the exit.  Unknown pages have no name.
+    Columns: from_page_id int, from_page_name string, to_page_id int, to_page_name string,
+    transitions bigint, pct double.
+    """
+    steps = events_of(spark, data_dir, PAGE_VIEW).select(
+        F.col("page_id").alias("from_page_id"),
+        F.lead("page_id").over(Window.partitionBy("visit_id").orderBy("sequence_number")).alias("to_page_id"))
+    counts = steps.groupBy("from_page_id", "to_page_id").agg(F.count(F.lit(1)).alias("transitions"))
+    shares = with_share(counts, "transitions", ["from_page_id"])
+    names = pages(spark, data_dir).groupBy("page_id").agg(F.min("page_name").alias("name"))
+    for end in ("from", "to"):
+        shares = shares.join(names.select(F.col("page_id").alias(f"{end}_page_id"),
+                                          F.col("name").alias(f"{end}_page_name")), f"{end}_page_id", "left")
+    return shares.select("from_page_id", "from_page_name", "to_page_id", "to_page_name", "transitions", "pct")

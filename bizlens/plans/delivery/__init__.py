@@ -532,3 +532,20 @@ def delivery_report_with_ratings(spark: SparkSession, data_dir: str) -> DataFram
             .select("order_id", "customer_id", "runner_id", "rating", "order_time",
                     "pickup_time", "pickup_wait_min", "duration_min", "distance_km",
                     "speed_kmh", "items"))
+
+
+def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's recipe as a list of topping names in alphabetical order.
+
+    A topping counts once per recipe; toppings that are unknown or have no name
+    are left out, and a recipe without any other has NULL ingredients.
+    Columns: pizza_id bigint, pizza_name string, ingredients string.
+    """
+    recipes = read_table(spark, data_dir, "pizza_recipes")
+    named = F.when(F.col("topping_name").isNotNull(),
+                   F.struct(F.lower("topping_name").alias("folded"), "topping_name", "topping_id"))
+    return (recipes.join(read_table(spark, data_dir, "pizza_toppings"), "topping_id", "left")
+            .groupBy("pizza_id")
+            .agg(F.min("pizza_name").alias("pizza_name"), F.sort_array(F.collect_set(named)).alias("toppings"))
+            .select("pizza_id", "pizza_name", F.when(F.size("toppings") > 0, F.array_join(
+                F.transform("toppings", lambda t: t["topping_name"]), ", ")).alias("ingredients")))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import money
-from bizlens.operators import keep_max
+from bizlens.operators import exact_percentiles, keep_max
 from bizlens.operators.ranking import with_group_edge
 from bizlens.sources import read_table
 from bizlens.sources.sinks import pin
@@ -209,3 +209,27 @@ def member_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
             .select("customer_id", "order_date", "product_id", "product_name", "price",
                     "member", "ranking"))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer from 1 to 5 on how recently, how often and how much they bought.
+
+    A score is 1 plus the whole fifths of all customers that do strictly worse:
+    one point for each of the 20th to 80th percentiles that the value exceeds, so
+    no task ranks all customers.  Purchases without a customer or date drop out.
+    Columns: customer_id bigint, last_day date, recency_days int, visit_days bigint,
+    spend decimal(22,2), recency_score int, frequency_score int, monetary_score int.
+    """
+    bought = purchases(spark, data_dir).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    customers = pin(
+        bought.groupBy("customer_id", "order_date").agg(F.sum(F.coalesce("price", F.lit(0))).alias("spent"))
+        .groupBy("customer_id").agg(F.max("order_date").alias("last_day"), F.count(F.lit(1)).alias("visit_days"),
+                                    F.sum("spent").cast("decimal(22,2)").alias("spend")), "customer_purchases")
+    scored = customers.crossJoin(F.broadcast(customers.agg(F.max("last_day").alias("latest"))))
+    measures = {"recency_score": "last_day", "frequency_score": "visit_days", "monetary_score": "spend"}
+    for score, value in measures.items():
+        fifths = {f"{score}_{p}": p for p in (20, 40, 60, 80)}
+        scored = scored.crossJoin(F.broadcast(exact_percentiles(customers, value, fifths))).withColumn(
+            score, sum(((F.col(value) > F.col(name)).cast("int") for name in fifths), F.lit(1)))
+    return scored.select("customer_id", "last_day", F.datediff("latest", "last_day").alias("recency_days"),
+                         "visit_days", "spend", *measures)

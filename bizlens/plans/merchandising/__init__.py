@@ -14,6 +14,8 @@ several distinct aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -303,3 +305,30 @@ def top_product_combinations(spark: SparkSession, data_dir: str, size: int = COM
               .agg(F.sum("weight").cast("bigint").alias("txns")))
     return top_with_ties(counts, "txns", 1).select(
         *[F.element_at("subset", i).alias(f"item_{i}") for i in range(1, size + 1)], "txns")
+
+
+def frequent_brand_sets(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+    """All sets of brands, of any size, found together in at least one of ``one_in`` transactions.
+
+    Sets grow by one brand at a time, and only frequent ones grow further, as no
+    set is more frequent than its parts.  Each distinct basket is one weighted row.
+    ``whole_baskets`` counts the transactions with exactly these brands.
+    Columns: brands string, size int, txns bigint, whole_baskets bigint, pct double.
+    """
+    sets = pin(baskets(spark, data_dir), "baskets")
+    total = sets.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    grown = sets.withColumn("subset", F.slice("items", 1, 0)).withColumn("at", F.lit(0))
+    levels: list[DataFrame] = []
+    while not levels or not levels[-1].isEmpty():
+        grown = (grown.where(F.size("items") > F.col("at"))
+                 .withColumn("at", F.explode(F.sequence(F.col("at") + 1, F.size("items"))))
+                 .withColumn("subset", F.concat("subset", F.array(F.element_at("items", F.col("at"))))))
+        whole = F.size("subset") == F.size("items")
+        levels.append(pin(grown.groupBy("subset").agg(
+            F.sum("weight").alias("txns"),
+            F.coalesce(F.sum(F.when(whole, F.col("weight"))), F.lit(0)).alias("whole_baskets"))
+            .where(F.col("txns") * one_in >= total), "frequent_sets"))
+        grown = pin(grown.join(levels[-1].select("subset"), "subset", "left_semi"), "frequent_set_baskets")
+    return reduce(DataFrame.unionByName, levels).select(
+        F.array_join("subset", " , ").alias("brands"), F.size("subset").alias("size"), "txns", "whole_baskets",
+        pct("txns", F.lit(total)).alias("pct"))

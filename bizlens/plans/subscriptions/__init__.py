@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from bizlens.functions import month_start, pct
 from bizlens.sources import read_table
+from bizlens.sources.sinks import pin
 
 REPORT_YEAR = 2024
 
@@ -308,3 +309,39 @@ def monthly_billing_revenue(spark: SparkSession, data_dir: str, year: int = REPO
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.count_distinct("customer_id").alias("customers"),
                  F.sum("amount").alias("amount")))
+
+
+def trial_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of trial start, the share of customers on a paid plan k months later.
+
+    Customers are checked on the trial's day of each later month, or on the last
+    day of a shorter month.  A month is listed once it lies wholly before the latest
+    start in the log, so that every customer of the cohort can be checked.
+    Columns: cohort_month date, months int, customers bigint, paying bigint, pct double.
+    """
+    def month_of(day: str) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    first = _steps_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    log = pin(steps(spark, data_dir)
+              .withColumn("trial_start", F.first("start_date").over(first))
+              .withColumn("first_plan", F.first("plan_id").over(first)), "plan_steps")
+    latest = F.broadcast(log.agg(F.max("start_date").alias("latest")))
+    cohort = (log.where(F.col("first_plan") == 0).crossJoin(latest)
+              .withColumn("cohort_month", F.trunc("trial_start", "month").cast("date"))
+              .withColumn("last", month_of("latest") - month_of("trial_start") - 1))
+    sizes = (cohort.where(F.col("step") == 1).groupBy("cohort_month", "last")
+             .agg(F.count(F.lit(1)).alias("customers")).where(F.col("last") >= 1)
+             .withColumn("months", F.explode(F.sequence(F.lit(1), F.col("last")))))
+    # A step is the last one on every day from its start to before the next start.
+    since = F.greatest(F.lit(1), month_of("start_date") - month_of("trial_start"))
+    until = F.least("last", F.coalesce(month_of("next_start_date") - month_of("trial_start"), "last"))
+    check = F.add_months("trial_start", F.col("months"))
+    paying = (cohort.where(F.col("plan_id").isin(*PAID_PLANS) & (since <= until))
+              .withColumn("months", F.explode(F.sequence(since, until)))
+              .where((F.col("start_date") <= check)
+                     & (F.col("next_start_date").isNull() | (check < F.col("next_start_date"))))
+              .groupBy("cohort_month", "months").agg(F.count(F.lit(1)).alias("paying")))
+    return (sizes.join(paying, ["cohort_month", "months"], "left")
+            .withColumn("paying", F.coalesce("paying", F.lit(0)))
+            .select("cohort_month", "months", "customers", "paying", pct("paying", "customers").alias("pct")))

@@ -35,6 +35,8 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("distance", S), ("duration", S), ("cancellation", S)),
     "runners": _schema(("runner_id", L), ("registration_date", DATE)),
     "ratings": _schema(("order_id", L), ("rating", I)),
+    "pizza_recipes": _schema(("pizza_id", L), ("pizza_name", S), ("topping_id", L)),
+    "pizza_toppings": _schema(("topping_id", L), ("topping_name", S)),
     # Subscriptions.
     "subscriptions": _schema(("customer_id", L), ("plan_id", I), ("start_date", DATE)),
     # Banking.

@@ -9,7 +9,7 @@ import os
 import re
 
 DOMAINS = ["banking", "subscriptions", "delivery", "clickstream", "retail", "interests",
-           "loyalty", "merchandising"]
+           "loyalty", "merchandising", "integrity"]
 
 
 def module(domain: str):

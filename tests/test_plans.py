@@ -39,3 +39,10 @@ def test_year_filters_reach_the_scan(spark, data_root):
     plan = _plan(subscriptions.annual_upgrades_in_year(spark, f"{data_root}/sf0.001"))
     assert "GreaterThanOrEqual(start_date,2024-01-01)" in plan
     assert "LessThanOrEqual(start_date,2024-12-31)" in plan
+
+
+@pytest.mark.parametrize("job", ["campaign_uplift", "user_engagement"])
+def test_visit_jobs_scan_the_events_once(spark, data_root, job):
+    plan = _plan(getattr(module("clickstream"), job)(spark, f"{data_root}/sf0.001"))
+    initial = plan.split("(1) Scan")[1] if "(1) Scan" in plan else plan
+    assert sum("web_events.parquet" in line for line in initial.splitlines() if "Location" in line) == 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import (leading_decimal, leading_integer, make_month_date,
                                parse_day_month_short_year, parse_int_list, sunday_week)
 from bizlens.operators import exact_percentiles, top_with_ties, zip_lists
-from bizlens.plans import banking, clickstream, merchandising, subscriptions
+from bizlens.plans import banking, clickstream, loyalty, merchandising, subscriptions
 from bizlens.sources import SCHEMAS
 from helpers import assert_same_rows, spark_rows
 
@@ -252,3 +252,47 @@ def test_brand_triples_match_brute_force(spark, data_root):
     got = spark_rows(merchandising.top_product_combinations(spark, data))
     assert_same_rows(got, [tuple(float(x) if isinstance(x, int) else x for x in w) for w in want],
                      "brand triples")
+
+
+@pytest.mark.parametrize("size,exact", [(2, False), (2, True), (4, False)])
+def test_product_sets_of_other_sizes(spark, tmp_path, size, exact):
+    rng = random.Random(size)
+    bought = {t: rng.sample(range(7), rng.randint(1, 5)) for t in range(200)}
+    for name, rows in {"part": [(i, "n", f"b{i}", "t", 1, 1.0) for i in range(7)],
+                       "lineitem": [(t, i, 1, 1, 1.0, 1.0, 0.0, 0.0, "N", "O", None)
+                                    for t, items in bought.items() for i in items]}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = {}
+    for items in bought.values():
+        if not exact or len(items) == size:
+            for t in itertools.combinations(sorted(items), size):
+                counts[t] = counts.get(t, 0) + 1
+    want = {(*(f"b{i}" for i in t), n) for t, n in counts.items() if n == max(counts.values())}
+    got = merchandising.top_product_combinations(spark, str(tmp_path), size, exact).collect()
+    assert {tuple(r) for r in got} == want
+
+
+def test_membership_and_promotion_days(spark, tmp_path):
+    """Customer 1 joins on the third day, 1998-01-05; its product 2 was bought twice that day."""
+    def day(d):
+        return dt.datetime(1998, 1, d, 12)
+
+    days = {1: (1, 1), 2: (1, 3), 3: (1, 5), 4: (1, 11), 5: (1, 12), 6: (3, 1), 7: (3, 2), 8: (3, 4), 9: (2, 2)}
+    tables = {
+        "customer": [(c, "c", 1, 0.0, "s") for c in (1, 2, 3)],
+        "part": [(1, "one", "b", "PLAIN", 1, 1.0), (2, "two", "b", "PLAIN", 1, 10.0)],
+        "orders": [(o, c, "O", 1.0, day(d), "p") for o, (c, d) in days.items()],
+        "lineitem": [(o, p, 1, 1, 1.0, 1.0, 0.0, 0.0, "N", "O", None)
+                     for o, p in [(1, 1), (2, 1), (2, 2), (3, 2), (3, 2), (4, 1), (5, 1), (6, 1), (7, 1), (8, 1), (9, 1)]],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    data = str(tmp_path)
+    joined = dt.date(1998, 1, 5)
+    assert [tuple(r)[:4] for r in loyalty.first_items_after_joining(spark, data).collect()] == [(1, joined, joined, 2)]
+    assert {r.product_id for r in loyalty.last_items_before_joining(spark, data).collect()} == {1, 2}
+    assert [tuple(r) for r in loyalty.spend_before_joining(spark, data).collect()] == [(1, 3, Decimal("12.00"))]
+    # Before joining 10 a unit (12 units), days 0 to 6 double (21 units), day 7 single again.
+    assert [tuple(r) for r in loyalty.promo_points(spark, data).collect()] == [(1, Decimal("550.00"))]
+    ranks = sorted((r.order_date.day, r.ranking) for r in loyalty.member_sales_ranking(spark, data).collect() if r.member == "Y")
+    assert ranks == [(5, 1), (5, 1), (11, 2), (12, 3)]
