@@ -10,14 +10,13 @@ hits of each language are corrected for the share that its bits hit by chance.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.llm.texts import with_text_columns
+from bizlens.llm.texts import with_text_columns, worker_helper
 
 SLOT_BITS = 20
 #: Odd multipliers that spread an n-gram's 32-bit code over its slots.
@@ -27,7 +26,6 @@ MIX = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 UNKNOWN = "und"
 
 
-@lru_cache(maxsize=1)
 def folded() -> np.ndarray:
     """For each code point its lower-case letter, or 0 where it is no letter."""
     out = np.zeros(0x110000, np.uint32)
@@ -40,7 +38,7 @@ def folded() -> np.ndarray:
 def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit codes of all n-grams of the texts, and the number of them in each text."""
     joined = "\n" + "\n\n\n".join(t or "" for t in texts) + "\n" * 5
-    symbols = folded()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    symbols = worker_helper(folded)[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
     a, b, c, d = symbols[:-3], symbols[1:-2], symbols[2:-1], symbols[3:]
     codes = a * np.uint32(MIX[0]) + b * np.uint32(MIX[1]) + c * np.uint32(MIX[2]) + d * np.uint32(MIX[3])
     codes ^= codes >> np.uint32(15)

@@ -16,7 +16,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bizlens.llm.texts import slices
+from bizlens.llm.texts import slices, worker_helper
 
 #: Distinct words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 600_000
@@ -83,12 +82,6 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer file; it outlives single tasks."""
-    return WordEncoder(path)
-
-
 class OpenSequences:
     """Open sequences by remaining room, under a segment tree of counts."""
 
@@ -189,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
         return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns)), first + sequences
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = worker_helper(WordEncoder, path).encode
         first = TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
         for batch in batches:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from bizlens.sources.tables import table_path
 
 #: Text bytes handled at once by one Python worker.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 ARROW_TYPES = {
     T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType(): pa.float64(),
@@ -73,6 +73,22 @@ def with_text_columns(docs: DataFrame, added: dict[str, T.DataType],
     return source.mapInArrow(run, schema)
 
 
+_helper: dict[tuple, Any] = {}
+
+
+def worker_helper(make: Callable, *arguments) -> Any:
+    """``make(*arguments)``, kept by the worker for later tasks until they need another helper.
+
+    Workers outlive the steps of a job; holding one helper at a time keeps the
+    words that one step remembered from taking memory in the next.
+    """
+    key = (make, *arguments)
+    if key not in _helper:
+        _helper.clear()
+        _helper[key] = make(*arguments)
+    return _helper[key]
+
+
 class WordCodes:
     """64-bit codes of the white-space-delimited words of texts.
 
@@ -103,10 +119,9 @@ class WordCodes:
         return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words)), np.array(counts, np.int64)
 
 
-@lru_cache(maxsize=2)
 def word_codes(fold: bool) -> WordCodes:
-    """The worker's coder; it outlives single tasks."""
-    return WordCodes(fold)
+    """The worker's coder of words."""
+    return worker_helper(WordCodes, fold)
 
 
 def shingle_codes(words: np.ndarray, size: int = 5) -> np.ndarray:
