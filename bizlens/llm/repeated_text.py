@@ -1,27 +1,40 @@
 """Removal of passages that repeat across documents, by hashing normalised units of text.
 
-A unit is a sentence or line; one of few words is joined to what follows it, so
-that chance repeats of single words stay.  Sentences are used because passages
-are often pasted into the middle of a line.  Units are compared in lower case
-and with plain spacing.  Of equal units anywhere in the corpus, the earliest one
-(by document id, then place) stays, and the others are removed.
+There are two kinds of units.  Sentences and lines find short passages; one of
+few words is joined to what follows it, so that chance repeats of single words
+stay.  Runs of RUN_WORDS words, one starting at every word, find longer passages
+to the word wherever they begin and end.  Units are compared in lower case and
+with plain spacing.  Of equal units anywhere in the corpus, the earliest one (by
+document id, then place) stays, and the others are removed.
+
+Only runs that may repeat are compared.  Each run has an anchor, the shorter run
+inside it with the least code, so equal runs have equal anchors at different
+places.  About one word in 18 starts an anchor; runs whose anchor occurs once in
+the corpus are left out.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
-from bizlens.llm.texts import with_text_columns
+from bizlens.llm.texts import shingle_codes, slices, with_text_columns, word_codes
 from bizlens.sources.sinks import pin
 
 #: A unit ends after a line end, or after a closing mark and white space.
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?!\s)[^\n.!?]*)*(?:[.!?]*\s+|[.!?]*$)")
 LEAST_WORDS = 5
+RUN_WORDS = 50
+ANCHOR_WORDS = 16
+#: Code points of white space, none of which lies beyond the last one listed.
+WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
 def units(text: str | None) -> list[tuple[int, int, bytes]]:
@@ -35,31 +48,106 @@ def units(text: str | None) -> list[tuple[int, int, bytes]]:
     return out
 
 
+def lowered_codes(texts: list[str | None]) -> list[np.ndarray]:
+    """The codes of each text's words in lower case."""
+    codes, counts = word_codes(False)([" ".join((t or "").lower().split()) for t in texts])
+    return np.split(codes, np.cumsum(counts)[:-1])
+
+
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The least value of every ``width`` neighbours."""
+    step = 1
+    while step < width:
+        by = min(step, width - step)
+        values = np.minimum(values[:-by], values[by:])
+        step += by
+    return values
+
+
+def run_anchors(words: np.ndarray) -> np.ndarray:
+    """The code of the anchor of every run of RUN_WORDS words."""
+    return least_of(shingle_codes(words, ANCHOR_WORDS), RUN_WORDS - ANCHOR_WORDS + 1)
+
+
+def anchors(words: np.ndarray) -> np.ndarray:
+    """The codes of all places that are the anchor of some run, in order."""
+    of_runs = run_anchors(words)
+    if not len(of_runs):
+        return of_runs
+    width = RUN_WORDS - ANCHOR_WORDS + 1
+    edge = np.zeros(width - 1, np.uint64)
+    greatest = ~least_of(~np.concatenate([edge, of_runs, edge]), width)
+    codes = shingle_codes(words, ANCHOR_WORDS)
+    return codes[codes == greatest]
+
+
+def word_starts(text: str) -> np.ndarray:
+    """Where each word starts, and the end of the text."""
+    white = WHITE[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), len(WHITE) - 1)]
+    return np.append(np.flatnonzero(~white & np.concatenate([[True], white[:-1]])), len(text))
+
+
+def anchored_runs(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``start``, ``end`` and ``digest`` of all runs whose anchor occurs at several places."""
+    places = marked.select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
+    several = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    held = pin(places.join(several, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors")), "text_anchors")
+    held = held.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__of"), "anchors")
+    rows = docs.join(held, (F.col("text_key") == F.col("__of")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                texts = part["text"].to_pylist()
+                for i, words in enumerate(lowered_codes(texts)):
+                    of_runs = run_anchors(words)
+                    at = np.flatnonzero(np.isin(of_runs, part["anchors"][i].values.to_numpy().view(np.uint64)))
+                    starts = word_starts(texts[i])
+                    digests = np.stack([of_runs[at], shingle_codes(words, RUN_WORDS)[at]], 1)
+                    of = pa.array(np.full(len(at), i))
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"].take(of), part["text_key"].take(of), pa.array(starts[at]), pa.array(starts[at + RUN_WORDS]),
+                         pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(digests.tobytes())]).cast(pa.binary())],
+                        names=["doc_id", "text_key", "start", "end", "digest"])
+
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_key"], T.StructField("start", T.LongType()),
+                           T.StructField("end", T.LongType()), T.StructField("digest", T.BinaryType())])
+    return rows.select("doc_id", "text_key", "text", "anchors").mapInArrow(run, schema)
+
+
 def repeated_units(docs: DataFrame) -> DataFrame:
-    """The units to remove: ``doc_id``, ``text_key`` (a hash of id and text), ``start`` and ``end``.
+    """The stretches to remove: ``doc_id``, ``text_key`` (a hash of id and text), ``start`` and ``end``.
 
-    Offsets count the characters of the original text.  Null and empty texts have
-    no units.  Rows equal in id and text count as one document; a missing id
-    ranks first.
+    Repeated units that touch or overlap make one stretch.  Offsets count the
+    characters of the original text.  Null and empty texts have no units.  Rows
+    equal in id and text count as one document; a missing id ranks first.
     """
     def found(texts: list[str | None]) -> list:
         split = [units(t) for t in texts]
-        return [[[u[k] for u in one] for one in split] for k in range(3)]
+        return [*([[u[k] for u in one] for one in split] for k in range(3)),
+                [anchors(words).view(np.int64) for words in lowered_codes(texts)]]
 
-    lists = {"start": T.ArrayType(T.LongType()), "end": T.ArrayType(T.LongType()), "digest": T.ArrayType(T.BinaryType())}
+    lists = {"start": T.ArrayType(T.LongType()), "end": T.ArrayType(T.LongType()), "digest": T.ArrayType(T.BinaryType()),
+             "anchors": T.ArrayType(T.LongType())}
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
-    every = pin(with_text_columns(keyed, lists, found, ["doc_id", "text_key"])
-                .select("doc_id", "text_key", F.explode(F.arrays_zip("start", "end", "digest")).alias("u"))
-                .select("doc_id", "text_key", "u.*"), "text_units")
+    marked = pin(with_text_columns(keyed, lists, found, ["doc_id", "text_key"]), "text_units")
+    sentences = (marked.select("doc_id", "text_key", F.explode(F.arrays_zip("start", "end", "digest")).alias("u"))
+                 .select("doc_id", "text_key", "u.*"))
+    every = sentences.unionByName(pin(anchored_runs(keyed, marked), "text_runs"))
     place = F.struct("doc_id", "text_key", "start")
     first = every.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
-    return (every.join(first.select("digest", "kept"), "digest").where(place != F.col("kept"))
-            .select("doc_id", "text_key", "start", "end"))
+    repeats = every.join(first.select("digest", "kept"), "digest").where(place != F.col("kept"))
+    in_order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    apart = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (repeats.select("doc_id", "text_key", "start", "end", F.coalesce(apart, F.lit(True)).cast("int").alias("apart"))
+            .withColumn("stretch", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "text_key", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .drop("stretch"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents without their repeated units, with their columns; a text may end up empty."""
-    spans = (repeated_units(docs).distinct().groupBy("doc_id", "text_key")
+    spans = (repeated_units(docs).groupBy("doc_id", "text_key")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__spans")))
     rows = docs.select(F.struct("*").alias("__row"), F.xxhash64("doc_id", "text").alias("__key"))
     spans = spans.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__of"), "__spans")

@@ -193,6 +193,26 @@ def test_repeats_go_and_offsets_hold(spark, odd):
     assert same_ids(remove_repeats(odd), odd)
 
 
+def test_runs_of_fifty_words_go_wherever_they_begin(spark):
+    rng = random.Random(13)
+    texts = [words(rng, 400) for _ in range(12)]
+    for i in range(1, 12):
+        for n in (49, 50, 73):
+            source, at, to = rng.choice(texts[:i]), rng.randrange(300), rng.randrange(len(texts[i]))
+            texts[i][to:to] = source[at:at + n]
+    texts.append(["ka", "to"] * 40)
+    seen, want = set(), []
+    for text in texts:
+        gone = set()
+        for k in range(len(text) - 49):
+            run = tuple(text[k:k + 50])
+            gone |= set(range(k, k + 50)) if run in seen else set()
+            seen.add(run)
+        want.append([w for k, w in enumerate(text) if k not in gone])
+    cut = {r.doc_id: r.text.split() for r in remove_repeats(table(spark, ["\u00a0 ".join(t) for t in texts])).collect()}
+    assert [cut[i] for i in range(13)] == want and sum(map(len, want)) < sum(map(len, texts)) - 1000
+
+
 def test_contained_items_equal_a_full_search(spark, odd):
     rng = random.Random(11)
     items = [prose(rng, n) for n in (6, 12, 40, 40, 200)] + ["too short"]
