@@ -1,10 +1,11 @@
 """Language identification with Bloom filters that answer for all languages at once.
 
 Letters are folded to lower case and everything else to a gap; the features of a
-text are its runs of four symbols around at least two letters.  One table of
-slots holds a bit for each language: an n-gram sets its languages' bits in a few
-slots, and the AND of these slots names every language that contains it.  The
-hits of each language are corrected for the share that its bits hit by chance.
+text are its runs of four symbols around at least two letters.  A table of slots
+holds a bit for each of up to 63 languages: an n-gram sets its languages' bits in
+a few slots, and the AND of these slots names every language that contains it.
+More languages take more tables.  The hits of each language are corrected for the
+share that its bits hit by chance.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 from bizlens.llm.texts import with_text_columns, worker_helper
 
 SLOT_BITS = 20
+#: Languages in one table; a slot is a signed 64-bit number in Spark.
+TABLE_LANGUAGES = 63
 #: Odd multipliers that spread an n-gram's 32-bit code over its slots.
 SPREAD = (0x2C1B3C6D, 0x297A2D39, 0x1B56C4E9)
 #: Odd multipliers that join four symbols into one code.
@@ -50,7 +53,7 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots`` holds a bit for each of ``languages``; ``chance`` is each one's rate of false hits."""
+    """Each row of ``slots`` is a table for the next 63 of ``languages``; ``chance`` is each one's rate of false hits."""
 
     languages: list[str]
     slots: np.ndarray
@@ -60,13 +63,15 @@ class LanguageFilters:
         """Each text's likeliest language and the share of its n-grams that this language holds."""
         codes, counts = ngrams(texts)
         shift = np.uint32(32 - SLOT_BITS)
-        held = self.slots[(codes * np.uint32(SPREAD[0])) >> shift]
-        for by in SPREAD[1:]:
-            held &= self.slots[(codes * np.uint32(by)) >> shift]
         ends = np.cumsum(counts)
         rates = np.zeros((len(self.languages), len(texts)))
         for i in range(len(self.languages)):
-            running = np.concatenate([[0], np.cumsum((held >> i) & 1, dtype=np.int64)])
+            table, bit = divmod(i, TABLE_LANGUAGES)
+            if bit == 0:
+                held = self.slots[table][(codes * np.uint32(SPREAD[0])) >> shift]
+                for by in SPREAD[1:]:
+                    held &= self.slots[table][(codes * np.uint32(by)) >> shift]
+            running = np.concatenate([[0], np.cumsum((held >> bit) & 1, dtype=np.int64)])
             hits = running[ends] - running[ends - counts]
             rates[i] = (hits / np.maximum(counts, 1) - self.chance[i]) / (1 - self.chance[i])
         if not self.languages:
@@ -84,17 +89,20 @@ def fit_language_filters(labelled: DataFrame, sample_per_language: int = 3000,
     About ``sample_per_language`` documents of each language are used, chosen by
     a hash of the id and text; rows without a language or text are left out.
     N-grams in fewer than ``least_documents`` of a language's documents are taken
-    for noise.  At most 63 languages are learned, the most frequent ones.
+    for noise; a language with few documents needs one for every ten, at least one.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(63).collect()
-    languages = sorted(r["lang"] for r in sizes)
-    slots = np.zeros(1 << SLOT_BITS, np.uint64 if len(languages) > 8 else np.uint8)
+    known = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sizes = known.groupBy("lang").count().orderBy("lang").collect()
+    languages = [r["lang"] for r in sizes]
+    slots = np.zeros((-(-len(languages) // TABLE_LANGUAGES), 1 << SLOT_BITS), np.uint64 if len(languages) > 8 else np.uint8)
     if not languages:
         return LanguageFilters([], slots, np.zeros(0))
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample_per_language / r["count"]))])
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 50)), F.lit(1_000_000))
-                         < share[F.col("lang")] * 1_000_000)
+    learned = F.broadcast(labelled.sparkSession.createDataFrame(
+        [(r["lang"], *divmod(i, TABLE_LANGUAGES), min(1.0, sample_per_language / r["count"]),
+          max(1, min(least_documents, r["count"] // 10))) for i, r in enumerate(sizes)],
+        "lang string, table int, bit int, share double, least int"))
+    chosen = known.join(learned, "lang").where(
+        F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 50)), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def distinct(texts: list[str | None]) -> list:
         codes, counts = ngrams(texts)
@@ -102,13 +110,12 @@ def fit_language_filters(labelled: DataFrame, sample_per_language: int = 3000,
 
     found = (with_text_columns(chosen, {"code": T.ArrayType(T.LongType())}, distinct, ["lang"])
              .select("lang", F.explode("code").alias("code")).groupBy("lang", "code").count()
-             .where(F.col("count") >= least_documents))
-    bit = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, 1 << i)])
+             .join(learned, "lang").where(F.col("count") >= F.col("least")))
     places = [F.shiftright((F.col("code") * by).bitwiseAND(0xFFFFFFFF), 32 - SLOT_BITS) for by in SPREAD]
-    filled = (found.select(F.explode(F.array(*places)).alias("slot"), bit[F.col("lang")].cast("long").alias("bits"))
-              .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas())
-    slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy().astype(slots.dtype)
-    density = np.array([((slots >> i) & 1).mean() for i in range(len(languages))])
+    filled = (found.select("table", F.explode(F.array(*places)).alias("slot"), F.expr("shiftleft(1L, bit)").alias("bits"))
+              .groupBy("table", "slot").agg(F.bit_or("bits").alias("bits")).toPandas())
+    slots[filled["table"].to_numpy(), filled["slot"].to_numpy()] = filled["bits"].to_numpy().astype(slots.dtype)
+    density = np.array([((slots[i // TABLE_LANGUAGES] >> (i % TABLE_LANGUAGES)) & 1).mean() for i in range(len(languages))])
     return LanguageFilters(languages, slots, np.minimum(density ** len(SPREAD), 0.99))
 
 

@@ -136,6 +136,20 @@ def test_languages(spark, odd):
     assert {r.doc_id for r in keep_recognised(docs, filters).collect()} == set(range(300)) | {900}
 
 
+def test_many_and_rare_languages_are_learned(spark):
+    rng = random.Random(14)
+    rows = []
+    for k in range(70):
+        sounds = ["".join(chr(0x4E00 + 20 * k + rng.randrange(20)) for _ in range(3)) for _ in range(6)]
+        rows += [(len(rows) + i, " ".join("".join(rng.choices(sounds, k=2)) for _ in range(60)), f"l{k:02}")
+                 for i in range(1 + (k < 66))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = fit_language_filters(docs)
+    assert len(filters.languages) == 70
+    assert all(r.lang_pred == r.lang and r.score > 0.9 for r in identify_languages(docs, filters).collect())
+    assert keep_recognised(docs, filters).count() == len(rows)
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, odd):
     rng = random.Random(7)
     copies = ["One text that fills a third of the table."] * 1000
