@@ -1,13 +1,14 @@
 """A hierarchical Pitman-Yor language model of words and their spelling.
 
-Tokens are drawn in a restaurant of all words.  Each of its tables was opened by
+Tokens are drawn in the restaurant of the word before them.  Each of its tables
+was opened by a customer of the restaurant of all words, and each table there by
 spelling a word, symbol by symbol: a spelling restaurant stands for a context of
 up to three preceding symbols, and all contexts with the same shorter ending
 share that ending's restaurant as their parent.  The seating is sampled by
 Gibbs: restaurant by restaurant, tables are drawn anew for all customers given
 what the parent predicts.  Predictions are averaged over the samples.
 
-The counts of all words stay in Spark tables.  The driver sees only spelling
+The counts of all words and pairs of words stay in Spark tables.  The driver sees only spelling
 counts, of which there are at most 32**4, and a fixed number of frequent words.
 """
 
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
-from bizlens.llm.texts import slices, with_text_columns
+from bizlens.llm.texts import slices, with_text_columns, worker_helper
 from bizlens.sources.sinks import pin
 
 #: 0 ends a word, 1 stands for all rarer bytes, the others for one frequent byte each.
@@ -41,6 +43,27 @@ def tokens(text: str | None) -> list[bytes]:
     return words
 
 
+def word_pairs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the distinct pairs of a word and the one before it, as Spark's ``xxhash64`` has them, and their counts.
+
+    The first word follows the end of a text.
+    """
+    known = worker_helper(dict)
+    if len(known) > COUNTED_WORDS:
+        known.clear()
+    for word in set(words).difference(known):
+        known[word] = xxh64_intdigest(word, 42)
+    codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words)).view(np.int64)
+    before = np.roll(codes, 1)
+    _, first, times = np.unique(pair_code(before, codes), return_index=True, return_counts=True)
+    return before[first], codes[first], times
+
+
+def pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One code for a pair of word codes."""
+    return before << 1 ^ word
+
+
 def draw_tables(customers: np.ndarray, base: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Sampled numbers of tables for each dish with the given customers.
 
@@ -248,6 +271,45 @@ def word_scores(counts: DataFrame, model: WordRestaurant, draws: int = 4) -> Dat
     return counts.select("word", "count").mapInArrow(run, "word binary, count long, log10p double")
 
 
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``before``, ``code`` and ``n`` for every pair of a word and the one before it."""
+    lists = {c: T.ArrayType(T.LongType()) for c in ("before", "code", "n")}
+    found = with_text_columns(docs, lists, lambda texts: list(zip(*(word_pairs(tokens(t)) for t in texts))) or [[], [], []], [])
+    return (found.select(F.explode(F.arrays_zip("before", "code", "n")).alias("p")).select("p.*")
+            .groupBy("before", "code").agg(F.sum("n").alias("n")))
+
+
+def seat_pairs(pairs: DataFrame, words: DataFrame, draws: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Seat the words after each word, given the probabilities of ``words``.
+
+    The first table has ``code`` and ``spare``, the log10 share that each preceding
+    word leaves to the restaurant of all words.  The second has ``pair`` and
+    ``gain``, what having followed that word before adds to a word's log10 probability.
+    """
+    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    discount = discount_of(once, twice)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            customers = batch["n"].to_numpy().astype(float)
+            base = (STRENGTH + discount * batch["followers"].to_numpy()) * 10 ** batch["log10p"].to_numpy()
+            rng = np.random.default_rng(len(customers))
+            tables = sum(draw_tables(customers, base, discount, rng) for _ in range(draws)) / draws
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("before", "code", "n", "log10p")), pa.array(tables)],
+                                             names=["before", "code", "n", "log10p", "tables"])
+
+    followers = pairs.groupBy("before").agg(F.count("*").alias("followers"))
+    seated = pin(pairs.join(words.select(F.xxhash64("word").alias("code"), "log10p"), "code").join(followers, "before")
+                 .mapInArrow(run, "before long, code long, n long, log10p double, tables double"), "pair_tables")
+    opened = STRENGTH + discount * F.sum("tables")
+    rooms = pin(seated.groupBy("before").agg(opened.alias("opened"), F.log10(opened / (STRENGTH + F.sum("n"))).alias("spare")), "pair_contexts")
+    held = F.greatest(F.col("n") - discount * F.col("tables"), F.lit(0.0))
+    gains = seated.join(rooms, "before").select(
+        F.shiftleft("before", 1).bitwiseXOR(F.col("code")).alias("pair"),
+        F.log10(1 + held / (F.col("opened") * F.pow(F.lit(10.0), "log10p"))).alias("gain"))
+    return rooms.select(F.col("before").alias("code"), "spare"), gains
+
+
 def score_texts(docs: DataFrame, learn: Column, frequent_words: int = 100_000) -> DataFrame:
     """Fit the model to the documents with ``learn`` and score all documents.
 
@@ -261,8 +323,17 @@ def score_texts(docs: DataFrame, learn: Column, frequent_words: int = 100_000) -
     read; all others are joined with the table of words.
     """
     counts = pin(count_words(docs, learn), "word_counts")
-    model = fit_words(counts)
-    words = pin(word_scores(counts, model), "word_scores")
+    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    pairs = pin(count_pairs(docs.where(learn)), "pair_counts")
+    # A word enters the restaurant of all words once for each word that it follows.
+    follows = pairs.groupBy("code").agg(F.count("*").alias("follows"))
+    customers = pin(counts.withColumn("code", F.xxhash64("word")).join(follows, "code", "left")
+                    .select("word", F.coalesce("follows", F.lit(0)).alias("count")), "word_customers")
+    seen = pin(word_scores(customers, fit_words(customers)), "word_seats")
+    spare, gains = seat_pairs(pairs, seen)
+    # Each token of a text, its end included, is also the one before another token.
+    words = pin(counts.join(seen.select("word", "log10p"), "word").withColumn("code", F.xxhash64("word")).join(spare, "code", "left")
+                .select("word", "count", (F.col("log10p") + F.coalesce("spare", F.lit(0.0))).alias("log10p")), "word_scores")
     top = words.orderBy(F.desc("count"), "word").limit(frequent_words).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
         ({w: i for i, w in enumerate(top["word"].map(bytes))}, np.append(top["count"].to_numpy(), 0), np.append(top["log10p"].to_numpy(), 0.0)))
@@ -270,29 +341,34 @@ def score_texts(docs: DataFrame, learn: Column, frequent_words: int = 100_000) -
     def look_up(texts: list[str | None]) -> list:
         place, count, log10p = shared.value
         known, base = count > 0, np.log10(count + 1)
-        out: list[list] = [[], [], [], [], []]
+        out: list[list] = [[], [], [], [], [], [], []]
         for text in texts:
             found = tokens(text)
             at = np.array([place.get(w, -1) for w in found])
             rest = [found[i] for i in np.flatnonzero(at < 0)]
-            for column, value in zip(out, (len(found), int(known[at].sum()), base[at].sum(), log10p[at].sum(), rest)):
+            before, code, times = word_pairs(found)
+            for column, value in zip(out, (len(found), int(known[at].sum()), base[at].sum(), log10p[at].sum(), rest,
+                                           pair_code(before, code), times)):
                 column.append(value)
         return out
 
     added = {"n_tokens": T.LongType(), "n_known": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType(),
-             "__rest": T.ArrayType(T.BinaryType())}
+             "__rest": T.ArrayType(T.BinaryType()), "__pairs": T.ArrayType(T.LongType()), "__times": T.ArrayType(T.LongType())}
     rows = pin(with_text_columns(docs, added, look_up, [c for c in docs.columns if c != "text"])
                .withColumn("__row", F.monotonically_increasing_id()), "text_scores")
     rest = (rows.select("__row", F.explode("__rest").alias("word")).join(words, "word").groupBy("__row")
             .agg(F.count_if(F.col("count") > 0).alias("__known"), F.sum(F.log10(F.col("count") + 1)).alias("__base"),
                  F.sum("log10p").alias("__score")))
-    
+    gained = (rows.select("__row", F.explode(F.arrays_zip("__pairs", "__times")).alias("p"))
+              .select("__row", F.col("p.__pairs").alias("pair"), F.col("p.__times").alias("times")).join(gains, "pair")
+              .groupBy("__row").agg(F.sum(F.col("times") * F.col("gain")).alias("__gain")))
+
     def more(name: str) -> Column:
         return F.coalesce(name, F.lit(0))
 
-    return (rows.drop("__rest").join(rest, "__row", "left").withColumns({
+    return (rows.drop("__rest", "__pairs", "__times").join(rest, "__row", "left").join(gained, "__row", "left").withColumns({
         "n_known": F.col("n_known") + more("__known"),
-        "train_tokens": F.lit(model.total).cast("long"),
-        "base_score": F.col("base_score") + more("__base") - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1)),
-        "score": F.col("score") + more("__score"),
-    }).drop("__row", "__known", "__base", "__score"))
+        "train_tokens": F.lit(total).cast("long"),
+        "base_score": F.col("base_score") + more("__base") - F.col("n_tokens") * float(np.log10(total + distinct + 1)),
+        "score": F.col("score") + more("__score") + more("__gain"),
+    }).drop("__row", "__known", "__base", "__score", "__gain"))

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bizlens.llm.decontamination import find_items, remove_contaminated
 from bizlens.llm.language import fit_language_filters, identify_languages, keep_recognised
@@ -268,6 +269,15 @@ def test_language_model_beats_word_frequencies(spark, odd):
     assert sum(r["score"] for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_hears_the_word_before(spark):
+    rng = random.Random(15)
+    ring = sorted(set(words(rng, 60)))
+    texts = [" ".join(ring[(start + k) % len(ring)] for k in range(40)) for start in rng.choices(range(len(ring)), k=90)]
+    mixed = [" ".join(rng.sample(t.split(), 40)) for t in texts[:10]]
+    out = {r.doc_id: r["score"] for r in score_texts(table(spark, texts + mixed), F.col("doc_id").between(10, 89), 20).collect()}
+    assert all(out[i] > out[90 + i] + 20 for i in range(10))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     with_lang = spark.createDataFrame([], "doc_id long, text string, lang string")
