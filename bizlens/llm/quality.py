@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,11 +39,10 @@ def features(text: str | None) -> list[float]:
         return [0.0] * len(FEATURES)
     kinds = np.bincount(KINDS[np.frombuffer(raw, np.uint8)], minlength=7)
     size = len(raw) - kinds[6]
-    distinct = set(words)
+    counts = Counter(words)
     lines = [line for line in text.split("\n") if line and not line.isspace()]
-    probe = words[:: max(1, n // 64)]
-    return [math.log(n), size / n, *(kinds[1:6] / size), len(distinct) / n ** 0.8,
-            max(map(probe.count, set(probe))) / len(probe), sum(map(bytes.__eq__, words, words[1:])) / n,
+    return [math.log(n), size / n, *(kinds[1:6] / size), len(counts) / n ** 0.8,
+            max(counts.values()) / n, sum(map(bytes.__eq__, words, words[1:])) / n,
             1 - len(set(lines)) / len(lines), math.log(n / len(lines)),
             sum(line.rstrip().endswith(ENDS) for line in lines) / len(lines),
             sum(w[-1] in SYMBOLS for w in words) / n]

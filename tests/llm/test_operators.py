@@ -20,7 +20,7 @@ from bizlens.llm.language import fit_language_filters, identify_languages, keep_
 from bizlens.llm.language_model import score_texts, tokens
 from bizlens.llm.line_rules import clean_lines
 from bizlens.llm.near_duplicates import keep_first, near_duplicates
-from bizlens.llm.quality import fit_quality, score_quality, with_features
+from bizlens.llm.quality import FEATURES, features, fit_quality, score_quality, with_features
 from bizlens.llm.repeated_text import remove_repeats, repeated_units
 from bizlens.llm.sharding import shard_by_bytes
 from bizlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -120,6 +120,11 @@ def test_models_without_labels_stay_neutral(spark, odd):
     assert {r.score for r in score_quality(featured, fit_quality(featured, none)).collect()} == {0.5}
 
 
+def test_the_most_frequent_word_is_counted_in_the_whole_text():
+    text = " ".join(f"ka w{i}" for i in range(128))
+    assert features(text)[FEATURES.index("top_word")] == features("x " + text + " x")[FEATURES.index("top_word")] * 258 / 256 == 0.5
+
+
 def test_languages(spark, odd):
     rng = random.Random(6)
     sounds = {"aa": ["bra", "kul", "zeg"], "bb": ["fio", "neu", "lia"], "cc": ["жук", "дом", "лес"]}
