@@ -1,4 +1,4 @@
-"""Language identification with Bloom filters that answer for all languages at once.
+"""Language identification with Bloom filters that answer for many languages at once.
 
 Letters are folded to lower case and everything else to a gap; the features of a
 text are its runs of four symbols around at least two letters.  A table of slots
