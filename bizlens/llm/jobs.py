@@ -18,8 +18,9 @@ from bizlens.llm.quality import fit_quality, score_quality, with_features
 from bizlens.llm.repeated_text import repeated_units
 from bizlens.llm.sharding import shard_by_bytes
 from bizlens.llm.texts import id_remainder, read_documents
+from bizlens.llm.token_files import read_tokens, write_tokens
 from bizlens.llm.toxicity import fit_toxicity, score_toxicity
-from bizlens.sources.sinks import pin
+from bizlens.sources.sinks import new_location, pin
 from bizlens.sources.tables import table_path
 
 
@@ -95,3 +96,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     return score_texts(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to new files; return where each document lies and its checksum, read from them."""
+    location = new_location(spark, "corpus/tokens")
+    write_tokens(read_documents(spark, data_dir), location)
+    return read_tokens(spark, location, with_ids=False)
