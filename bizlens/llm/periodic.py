@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.llm.texts import shingle_codes, slices, word_codes
+from bizlens.llm.texts import shingle_codes, slices
 
 LEAST_RUN = 12
 #: Words in a row that every run holds twice, one period apart.
@@ -124,10 +125,11 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                codes, counts = word_codes(False)(part["text"].to_pylist())
                 rows, found = [], []
-                for i, words in enumerate(np.split(codes, np.cumsum(counts)[:-1])):
-                    fragments = run_fragments(words)
+                for i, text in enumerate(part["text"].to_pylist()):
+                    words = (text or "").encode("utf-8", "surrogatepass").split()
+                    # Words are numbered anew in each document, by their first places.
+                    fragments = run_fragments(np.fromiter(map({}.setdefault, words, count()), np.uint64, len(words)))
                     rows += [i] * len(fragments)
                     found += fragments
                 at = pa.array(rows, pa.int64())
