@@ -132,13 +132,12 @@ def visit_summary(spark: SparkSession, data_dir: str, path: str | None = None) -
 # --- traffic counts -------------------------------------------------------------
 
 def user_cookie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users, cookies and mean cookies per user from the user table.
+    """Users, cookies and mean cookies per user from the user table; a missing user is none.
 
     Columns: users bigint, cookies bigint, avg_cookies_per_user double.
     """
     u = read_table(spark, data_dir, "web_users").select("user_id", "cookie_id")
-    # In a struct, a missing user counts as one user.
-    return (u.agg(F.count_distinct(F.struct("user_id")).alias("users"),
+    return (u.agg(F.count_distinct("user_id").alias("users"),
                   F.count_distinct("cookie_id").alias("cookies"))
             .withColumn("avg_cookies_per_user", ratio("cookies", "users")))
 
@@ -380,7 +379,25 @@ def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("visit_start").alias("last_visit")))
 
 
-def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_steps(views: DataFrame, stretch: int) -> DataFrame:
+    """Each page view's page and the page viewed next in the visit, NULL for the last one.
+
+    A visit is cut into stretches of ``stretch`` sequence numbers, so that an endless
+    one spans many tasks.  Neighbours are found within each stretch; only the
+    views at the ends of stretches move on, to meet their neighbours across.
+    """
+    in_stretch = Window.partitionBy("visit_id", "stretch").orderBy("sequence_number")
+    near = (views.withColumn("stretch", F.floor(F.col("sequence_number") / stretch))
+            .select("visit_id", "sequence_number", F.col("page_id").alias("from_page_id"),
+                    F.lead("page_id").over(in_stretch).alias("to_page_id"),
+                    F.lead("sequence_number").over(in_stretch).isNull().alias("last"),
+                    F.lag("sequence_number").over(in_stretch).isNull().alias("first")))
+    across = F.lead("from_page_id").over(Window.partitionBy("visit_id").orderBy("sequence_number"))
+    ends = near.where("first OR last").withColumn("to_page_id", across).where("last")
+    return near.where("NOT last").unionByName(ends).select("from_page_id", "to_page_id")
+
+
+def page_transitions(spark: SparkSession, data_dir: str, stretch: int = 10_000) -> DataFrame:
     """How often each page is followed by every other within a visit, or ends it.
 
     Page views follow each other by sequence number; the last one of a visit
@@ -388,9 +405,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: from_page_id int, from_page_name string, to_page_id int, to_page_name string,
     transitions bigint, pct double.
     """
-    steps = events_of(spark, data_dir, PAGE_VIEW).select(
-        F.col("page_id").alias("from_page_id"),
-        F.lead("page_id").over(Window.partitionBy("visit_id").orderBy("sequence_number")).alias("to_page_id"))
+    steps = page_steps(events_of(spark, data_dir, PAGE_VIEW), stretch)
     counts = steps.groupBy("from_page_id", "to_page_id").agg(F.count(F.lit(1)).alias("transitions"))
     shares = with_share(counts, "transitions", ["from_page_id"])
     names = pages(spark, data_dir).groupBy("page_id").agg(F.min("page_name").alias("name"))

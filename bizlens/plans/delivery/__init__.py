@@ -163,8 +163,8 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, path: str | None = N
 
 
 def _lines_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with ``delivered`` and ``cancelled`` flags (false without a dispatch row)."""
-    status = deliveries(spark, data_dir).select("order_id", "cancelled")
+    """Order lines with ``duration_min`` and the flags ``delivered`` and ``cancelled`` (false without a dispatch row)."""
+    status = deliveries(spark, data_dir).select("order_id", "cancelled", "duration_min")
     return (unnumbered_lines(spark, data_dir).join(status, "order_id", "left")
             .withColumn("delivered", F.coalesce(~F.col("cancelled"), F.lit(False)))
             .withColumn("cancelled", F.coalesce(F.col("cancelled"), F.lit(False))))
@@ -188,7 +188,9 @@ def delivery_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.max(F.col("delivered").cast("int")).alias("delivered"),
         F.max(F.col("cancelled").cast("int")).alias("cancelled"),
-        F.count_if(F.col("delivered") & _has("exclusions") & _has("extras")).alias("both"))
+        F.count_if(F.col("delivered") & _has("exclusions") & _has("extras")).alias("both"),
+        F.min(F.when(F.col("delivered"), F.col("duration_min"))).alias("shortest"),
+        F.max(F.when(F.col("delivered"), F.col("duration_min"))).alias("longest"))
     order_stats = per_order.agg(
         F.sum("items").alias("items_ordered"),
         F.count(F.lit(1)).alias("orders"),
@@ -196,11 +198,9 @@ def delivery_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("cancelled").cast("bigint").alias("cancelled_orders"),
         F.sum(F.when(F.col("delivered") == 1, F.col("items")).otherwise(0)).alias("delivered_items"),
         F.max(F.when(F.col("delivered") == 1, F.col("items"))).alias("largest_delivered_order"),
-        F.sum("both").alias("items_with_both_changes"))
-    durations = (deliveries(spark, data_dir).where(~F.col("cancelled"))
-                 .join(lines.select("order_id").distinct(), "order_id", "left_semi")
-                 .agg((F.max("duration_min") - F.min("duration_min")).alias("duration_range_min")))
-    return order_stats.crossJoin(durations).select(
+        F.sum("both").alias("items_with_both_changes"),
+        (F.max("longest") - F.min("shortest")).alias("duration_range_min"))
+    return order_stats.select(
         F.coalesce("items_ordered", F.lit(0)).cast("bigint").alias("items_ordered"),
         "orders",
         F.coalesce("delivered_orders", F.lit(0)).cast("bigint").alias("delivered_orders"),
@@ -260,6 +260,23 @@ def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- per-order delivery figures ------------------------------------------------
 
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order: ``customer_id``, number of ``items`` and ``order_time``."""
+    return (read_table(spark, data_dir, "customer_orders").groupBy("order_id")
+            .agg(F.min("customer_id").alias("customer_id"), F.count(F.lit(1)).alias("items"),
+                 F.min("order_time").alias("order_time")))
+
+
+def pickup_wait() -> Column:
+    return whole_minutes_between("order_time", "pickup_time").cast("bigint")
+
+
+def speed_kmh() -> Column:
+    """Average speed; NULL for a delivery that took no time."""
+    speed = F.try_divide(F.col("distance_km").cast("double"), F.col("duration_min").cast("double") / 60.0)
+    return F.when(F.col("duration_min") != 0, speed)
+
+
 def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered order: items, pickup wait, duration, distance and average speed.
 
@@ -269,18 +286,10 @@ def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     order_time timestamp_ntz, pickup_time timestamp_ntz, pickup_wait_min bigint,
     distance_km decimal(8,2), duration_min int, speed_kmh double.
     """
-    per_order = (read_table(spark, data_dir, "customer_orders").groupBy("order_id")
-                 .agg(F.min("customer_id").alias("customer_id"),
-                      F.count(F.lit(1)).alias("items"),
-                      F.min("order_time").alias("order_time")))
     delivered = deliveries(spark, data_dir).where(~F.col("cancelled"))
-    speed = F.try_divide(F.col("distance_km").cast("double"),
-                         F.col("duration_min").cast("double") / 60.0)
-    return per_order.join(delivered, "order_id").select(
+    return order_totals(spark, data_dir).join(delivered, "order_id").select(
         "order_id", "customer_id", "runner_id", "items", "order_time", "pickup_time",
-        whole_minutes_between("order_time", "pickup_time").cast("bigint").alias("pickup_wait_min"),
-        "distance_km", "duration_min",
-        F.when(F.col("duration_min") != 0, speed).alias("speed_kmh"))
+        pickup_wait().alias("pickup_wait_min"), "distance_km", "duration_min", speed_kmh().alias("speed_kmh"))
 
 
 def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,17 +315,18 @@ def avg_distance_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def runner_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per runner: dispatched and delivered orders, success percent, mean wait and speed.
 
+    Means cover delivered orders whose lines are known.  Dispatches without a runner form a group.
     Columns: runner_id bigint, dispatched bigint, delivered bigint, success_pct double,
     avg_pickup_wait_min double, avg_speed_kmh double.
     """
-    counts = (deliveries(spark, data_dir).groupBy("runner_id")
-              .agg(F.count_distinct("order_id").alias("dispatched"),
-                   F.count_distinct(F.when(~F.col("cancelled"), F.col("order_id")))
-                   .alias("delivered")))
-    means = (delivery_metrics(spark, data_dir).groupBy("runner_id")
-             .agg(F.avg("pickup_wait_min").cast("double").alias("avg_pickup_wait_min"),
-                  F.avg("speed_kmh").alias("avg_speed_kmh")))
-    return counts.join(means, "runner_id", "left").select(
+    known = order_totals(spark, data_dir).select("order_id", "order_time", F.lit(True).alias("known"))
+    delivered = ~F.col("cancelled")
+    per_runner = deliveries(spark, data_dir).join(known, "order_id", "left").groupBy("runner_id").agg(
+        F.count_distinct("order_id").alias("dispatched"),
+        F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered"),
+        F.avg(F.when(delivered, pickup_wait())).cast("double").alias("avg_pickup_wait_min"),
+        F.avg(F.when(delivered & F.col("known"), speed_kmh())).alias("avg_speed_kmh"))
+    return per_runner.select(
         "runner_id", "dispatched", "delivered", pct("delivered", "dispatched").alias("success_pct"),
         "avg_pickup_wait_min", "avg_speed_kmh")
 

@@ -9,9 +9,9 @@ parts of type ``'PROMO'``; they earn double points.
 The purchase table is a join of the two largest tables on the order key
 (a sort-merge join at scale) followed by a join to parts on the part key;
 every job reduces it with partial aggregates before any per-customer window,
-so the windows see one row per customer and day, not per line.  Jobs that need
-more than one view of the purchases (join dates, edge days, ranks) store them
-once, reduced to customer, day and product with a count.
+so the windows see one row per customer and day, not per line.  Jobs about members
+store the purchases once, as ids and a count per customer, day and product; names
+and prices join the rows that are left in the end.
 """
 
 from __future__ import annotations
@@ -30,43 +30,62 @@ from bizlens.sources.sinks import pin
 BONUS_TYPE = "PROMO"
 POINTS_PER_UNIT = 10
 PROMO_DAYS = 7
+#: Members join on this one of their purchase days.
+JOIN_DAY = 3
 PROMO_PERIOD = (dt.date(1998, 1, 1), dt.date(1998, 1, 31))
 
 
+def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """product_id, product_name, price and bonus of every product."""
+    return read_table(spark, data_dir, "part").select(
+        F.col("p_partkey").alias("product_id"), F.col("p_name").alias("product_name"), money("p_retailprice").alias("price"),
+        F.coalesce(F.col("p_type") == BONUS_TYPE, F.lit(False)).alias("bonus"))
+
+
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchase: customer_id, order_date, product_id, product_name, price, bonus."""
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
     orders = read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("customer_id"),
         F.to_date("o_orderdate").alias("order_date"))
-    parts = read_table(spark, data_dir, "part").select(
-        F.col("p_partkey").alias("l_partkey"), F.col("p_name").alias("product_name"),
-        money("p_retailprice").alias("price"),
-        (F.col("p_type") == BONUS_TYPE).alias("bonus"))
-    return (lines.join(orders, "l_orderkey").join(parts, "l_partkey")
-            .select("customer_id", "order_date", F.col("l_partkey").alias("product_id"),
-                    "product_name", "price", F.coalesce("bonus", F.lit(False)).alias("bonus")))
+    bought = lines.join(orders, "l_orderkey").select("customer_id", "order_date", F.col("l_partkey").alias("product_id"))
+    return bought.join(products(spark, data_dir), "product_id").select(
+        "customer_id", "order_date", "product_id", "product_name", "price", "bonus")
+
+
+def daily_items(spark: SparkSession, data_dir: str, members_only: bool = True) -> DataFrame:
+    """The purchases of known products, stored once: ``n`` per ``customer_id``, ``order_date`` and ``product_id``.
+
+    ``members_only`` leaves out customers who can never be members.
+    """
+    orders = read_table(spark, data_dir, "orders")
+    if members_only:
+        orders = orders.where(may_join("o_custkey") & F.col("o_orderdate").isNotNull())
+    orders = orders.select("o_orderkey", F.col("o_custkey").alias("customer_id"), F.to_date("o_orderdate").alias("order_date"))
+    lines = read_table(spark, data_dir, "lineitem").select(F.col("l_orderkey").alias("o_orderkey"), F.col("l_partkey").alias("product_id"))
+    known = products(spark, data_dir).select("product_id")
+    return pin(lines.join(orders, "o_orderkey").join(known, "product_id", "left_semi")
+               .groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n")), "daily_items")
 
 
-def daily_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases, stored once: one row per customer, day and product with their number ``n``."""
-    bought = purchases(spark, data_dir)
-    return pin(bought.groupBy(*bought.columns).agg(F.count(F.lit(1)).alias("n")), "daily_items")
+def may_join(customer: str) -> Column:
+    return F.col(customer) % 3 != 0
 
 
-def members(spark: SparkSession, data_dir: str, bought: DataFrame) -> DataFrame:
-    """Members and their join date: eligible customers' third distinct purchase day in ``bought``.
+def member_days(spark: SparkSession, data_dir: str, bought: DataFrame) -> DataFrame:
+    """Every purchase day of every member, numbered from 1 as ``nth``, with the ``join_date``.
 
-    Purchases without a date do not count as purchase days.
+    Members are the eligible customers with three purchase days or more; they join on
+    the third.  Purchases without a date do not count as purchase days.
     """
     eligible = (read_table(spark, data_dir, "customer").select(F.col("c_custkey").alias("customer_id"))
-                .where(F.col("customer_id") % 3 != 0))
-    days = (bought.where(F.col("order_date").isNotNull())
-            .select("customer_id", "order_date").distinct())
-    w = Window.partitionBy("customer_id").orderBy("order_date")
+                .where(may_join("customer_id")))
+    days = bought.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    of_customer = Window.partitionBy("customer_id")
     return (days.join(eligible, "customer_id", "left_semi")
-            .withColumn("n", F.row_number().over(w)).where(F.col("n") == 3)
-            .select("customer_id", F.col("order_date").alias("join_date")))
+            .withColumn("nth", F.row_number().over(of_customer.orderBy("order_date")))
+            .withColumn("join_date", F.max(F.when(F.col("nth") == JOIN_DAY, F.col("order_date"))).over(of_customer))
+            .where(F.col("join_date").isNotNull()))
 
 
 def customer_spend_and_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,23 +132,16 @@ def favourite_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_max(counts, "purchases", ["customer_id"])
 
 
-def _member_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily items of members, with their join date."""
+def _member_purchases(spark: SparkSession, data_dir: str, which: Column) -> DataFrame:
+    """The daily items of members on the days that ``which`` picks, with names and prices."""
     bought = daily_items(spark, data_dir)
-    return bought.join(members(spark, data_dir, bought), "customer_id")
-
-
-def _items_on_edge_day(spark: SparkSession, data_dir: str, after: bool) -> DataFrame:
-    mp = _member_purchases(spark, data_dir)
-    if after:
-        side, edge = mp.where(F.col("order_date") >= F.col("join_date")), F.min
-    else:
-        side, edge = mp.where(F.col("order_date") < F.col("join_date")), F.max
-    items = side.select("customer_id", "join_date", "order_date", "product_id",
-                        "product_name").distinct()
-    return (with_group_edge(items, ["customer_id"], edge("order_date"))
-            .where(F.col("order_date") == F.col("__edge"))
-            .select("customer_id", "join_date", "order_date", "product_id", "product_name"))
+    days = member_days(spark, data_dir, bought).where(which)
+    return bought.join(days, ["customer_id", "order_date"]).join(products(spark, data_dir), "product_id")
+
+
+def _items_on_day(spark: SparkSession, data_dir: str, nth: int) -> DataFrame:
+    return _member_purchases(spark, data_dir, F.col("nth") == nth).select(
+        "customer_id", "join_date", "order_date", "product_id", "product_name").distinct()
 
 
 def first_items_after_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +150,7 @@ def first_items_after_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: customer_id bigint, join_date date, order_date date, product_id bigint,
     product_name string.
     """
-    return _items_on_edge_day(spark, data_dir, after=True)
+    return _items_on_day(spark, data_dir, JOIN_DAY)
 
 
 def last_items_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +159,7 @@ def last_items_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: customer_id bigint, join_date date, order_date date, product_id bigint,
     product_name string.
     """
-    return _items_on_edge_day(spark, data_dir, after=False)
+    return _items_on_day(spark, data_dir, JOIN_DAY - 1)
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +167,7 @@ def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: customer_id bigint, items bigint, spend decimal(22,2).
     """
-    return (_member_purchases(spark, data_dir).where(F.col("order_date") < F.col("join_date"))
+    return (_member_purchases(spark, data_dir, F.col("nth") < JOIN_DAY)
             .groupBy("customer_id")
             .agg(F.sum("n").alias("items"),
                  F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("spend")))
@@ -182,8 +194,7 @@ def promo_points(spark: SparkSession, data_dir: str,
     The first-week doubling and the bonus-product doubling do not stack.
     Columns: customer_id bigint, points decimal(24,2).
     """
-    mp = _member_purchases(spark, data_dir).where(
-        F.col("order_date").between(F.lit(period[0]), F.lit(period[1])))
+    mp = _member_purchases(spark, data_dir, F.col("order_date").between(F.lit(period[0]), F.lit(period[1])))
     days = F.datediff("order_date", "join_date")
     doubled = days.between(0, PROMO_DAYS - 1) | F.col("bonus")
     return (mp.groupBy("customer_id")
@@ -196,19 +207,13 @@ def member_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: customer_id bigint, order_date date, product_id bigint, product_name string,
     price decimal(12,2), member string, ranking int.
     """
-    bought = daily_items(spark, data_dir)
-    flagged = (bought.join(members(spark, data_dir, bought), "customer_id", "left")
-               .withColumn("member", F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y"))
-                           .otherwise(F.lit("N"))))
-    # Rank distinct member days per customer, then attach: the window sorts days, not lines.
-    days = (flagged.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
-            .withColumn("ranking", F.dense_rank().over(
-                Window.partitionBy("customer_id").orderBy("order_date")).cast("int"))
-            .withColumn("member", F.lit("Y")))
-    return (flagged.join(days, ["customer_id", "order_date", "member"], "left")
+    bought = daily_items(spark, data_dir, members_only=False)
+    ranked = member_days(spark, data_dir, bought).where(F.col("nth") >= JOIN_DAY).select(
+        "customer_id", "order_date", (F.col("nth") - JOIN_DAY + 1).cast("int").alias("ranking"))
+    return (bought.join(ranked, ["customer_id", "order_date"], "left").join(products(spark, data_dir), "product_id")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
             .select("customer_id", "order_date", "product_id", "product_name", "price",
-                    "member", "ranking"))
+                    F.when(F.col("ranking").isNotNull(), "Y").otherwise("N").alias("member"), "ranking"))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -317,13 +317,18 @@ def frequent_brand_sets(spark: SparkSession, data_dir: str, one_in: int = 1000)
     """
     sets = pin(baskets(spark, data_dir), "baskets")
     total = sets.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    # Rare brands are in no frequent set.  The frequent ones are few, at most one_in times the mean basket.
+    frequent = (sets.select("weight", F.explode("items").alias("item")).groupBy("item").agg(F.sum("weight").alias("txns"))
+                .where(F.col("txns") * one_in >= total).agg(F.collect_list("item").alias("frequent")))
+    sets = sets.crossJoin(F.broadcast(frequent)).select(
+        F.array_intersect("items", "frequent").alias("items"), F.size("items").alias("brands"), "weight")
     grown = sets.withColumn("subset", F.slice("items", 1, 0)).withColumn("at", F.lit(0))
     levels: list[DataFrame] = []
     while not levels or not levels[-1].isEmpty():
         grown = (grown.where(F.size("items") > F.col("at"))
                  .withColumn("at", F.explode(F.sequence(F.col("at") + 1, F.size("items"))))
                  .withColumn("subset", F.concat("subset", F.array(F.element_at("items", F.col("at"))))))
-        whole = F.size("subset") == F.size("items")
+        whole = F.size("subset") == F.col("brands")
         levels.append(pin(grown.groupBy("subset").agg(
             F.sum("weight").alias("txns"),
             F.coalesce(F.sum(F.when(whole, F.col("weight"))), F.lit(0)).alias("whole_baskets"))
