@@ -77,10 +77,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
-                ) -> DataFrame:
+#: New files that one micro-batch takes; a backlog of more is worked off in several batches.
+FILES_PER_BATCH = 1000
+
+
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Read raw table ``name`` as a stream of appended Parquet files under ``path``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(path))

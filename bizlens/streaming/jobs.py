@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from bizlens.plans import banking, clickstream, delivery, subscriptions
 from bizlens.session import work_root
 from bizlens.sources import SCHEMAS, read_stream
+from bizlens.sources.tables import FILES_PER_BATCH
 from bizlens.streaming.batches import BatchTable
 
 
@@ -67,6 +68,7 @@ PLAN_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
 def current_plan_handler(spark: SparkSession, table: BatchTable):
     """foreachBatch handler merging plan-change rows into the current-plan table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch_id, ["customer_id"])
         latest = (batch.where(F.col("plan_id").isNotNull()).groupBy("customer_id")
                   .agg(F.max(F.struct("start_date", "plan_id")).alias("new"))).persist()
         old = table.current(["customer_id"], before=batch_id,
@@ -82,7 +84,7 @@ def current_plan_handler(spark: SparkSession, table: BatchTable):
 
 
 def run_current_plan_upsert(spark: SparkSession, source: str, location: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream plan changes from ``source`` into the current-plan table under ``location``.
 
     Returns the current table: customer_id, plan_id, plan_name, since.
@@ -115,6 +117,7 @@ BALANCE_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
 def closing_balance_handler(table: BatchTable):
     """foreachBatch handler adding a batch's signed amounts into monthly balances."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch_id, ["customer_id", "month_start"])
         deltas = (batch.withColumn("txn_type", banking.normalized_type())
                   .select("customer_id", F.trunc("txn_date", "month").alias("month_start"),
                           banking.signed_amount().alias("signed"))
@@ -132,7 +135,7 @@ def closing_balance_handler(table: BatchTable):
 
 
 def run_closing_balance_stream(spark: SparkSession, source: str, location: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream transactions from ``source`` into monthly balances under ``location``."""
     table = BatchTable(spark, f"{location}/table", BALANCE_SCHEMA, bucket_by="customer_id")
     stream = read_stream(spark, source, "customer_transactions", max_files_per_trigger)
@@ -167,6 +170,8 @@ HOURLY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampNTZType()),
 def hourly_counts_handler(log: BatchTable, table: BatchTable):
     """foreachBatch handler counting events not seen before into hourly counts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        log.merge(batch_id)
+        table.merge(batch_id, ["hour_start", "event_type"])
         keys = ["visit_id", "sequence_number"]
         rows = (batch.select("visit_id", "sequence_number",
                              F.date_trunc("hour", "event_time").cast("timestamp_ntz")
@@ -193,7 +198,7 @@ def hourly_counts_handler(log: BatchTable, table: BatchTable):
 
 
 def run_hourly_event_counts(spark: SparkSession, source: str, location: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream events from ``source`` into hourly counts per event type under ``location``."""
     log = BatchTable(spark, f"{location}/seen", EVENT_KEY_SCHEMA, bucket_by="visit_id",
                      buckets=8, partition_by=["event_month"])
@@ -231,12 +236,14 @@ def visit_handler(log: BatchTable, table: BatchTable, pages: DataFrame, users: D
                   campaigns: DataFrame):
     """foreachBatch handler recomputing the visits a batch touches from the event log."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        log.merge(batch_id)
+        table.merge(batch_id, ["visit_id"])
         batch.persist()
         log.append(batch, batch_id)
         touched = batch.select("visit_id").distinct().withColumn("bucket",
                                                                  log.bucket_of("visit_id"))
         events = (log.rows(upto=batch_id).join(touched, ["bucket", "visit_id"], "left_semi")
-                  .drop("batch", "bucket"))
+                  .drop("bucket"))
         # A visit has one cookie, so the batch names all users that it can concern.
         known = users.join(batch.select("cookie_id").distinct(), "cookie_id", "left_semi")
         visits = clickstream.visit_rows(clickstream.dedupe_events(events), pages, known,
@@ -247,7 +254,7 @@ def visit_handler(log: BatchTable, table: BatchTable, pages: DataFrame, users: D
 
 
 def run_visit_stream(spark: SparkSession, source: str, data_dir: str, location: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream events from ``source`` into the visit table under ``location``.
 
     The user, page and campaign tables are read as static tables from ``data_dir``.
@@ -287,6 +294,7 @@ LINES_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
 def order_lines_handler(table: BatchTable):
     """foreachBatch handler merging new raw lines into their orders and renumbering them."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch_id, ["order_id"])
         fresh = delivery.parse_lines(batch).persist()
         touched = fresh.select("order_id").distinct()
         old = table.current(["order_id"], before=batch_id, only=touched).drop("line_no")
@@ -296,7 +304,7 @@ def order_lines_handler(table: BatchTable):
 
 
 def run_incremental_order_lines(spark: SparkSession, source: str, location: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream raw order lines from ``source`` into the cleaned lines table under ``location``."""
     table = BatchTable(spark, f"{location}/table", LINES_SCHEMA, bucket_by="order_id")
     stream = read_stream(spark, source, "customer_orders", max_files_per_trigger)

@@ -148,3 +148,24 @@ def test_compacted_table_reads_the_same_and_takes_new_batches(spark, small, scra
     jobs.closing_balance_handler(compacted)(second, 1)
     assert_same_rows(spark_rows(compacted.current(keys)),
                      spark_rows(banking.monthly_closing_balance(spark, small)), "after compaction")
+
+
+@pytest.mark.parametrize("keys", [["id"], None])
+def test_reads_open_few_batches_however_many_are_stored(spark, scratch_dir, keys):
+    schema = jobs.T.StructType([jobs.T.StructField("id", jobs.T.LongType()), jobs.T.StructField("value", jobs.T.LongType())])
+    table = BatchTable(spark, f"{scratch_dir}/{uuid.uuid4().hex}", schema)
+    want = {}
+    for batch in [*range(17), 16, *range(17, 26)]:  # one batch is handed over twice, after a merge
+        table.merge(batch, keys)
+        before = table.rows(before=batch).count()
+        assert keys or before == 2 * batch
+        rows = [(batch % 5, batch), (100 + batch, batch)]
+        table.append(spark.createDataFrame(rows, schema).coalesce(1), batch)
+        want |= dict(rows)
+    assert len(BatchTable.blocks(50)) <= 10
+    blocks = {name.split("/attempt=")[0] for name in table.rows().inputFiles()}
+    assert len(blocks) == 5  # three of eight batches each, and two single ones
+    if keys:
+        assert {r.id: r.value for r in table.current(keys).collect()} == want
+    else:
+        assert sorted(r.value for r in table.rows().collect()) == sorted([*range(26)] * 2)
