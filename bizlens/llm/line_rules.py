@@ -1,7 +1,7 @@
 """Line-first cleaning: rules remove lines, then documents that lose too much are rejected.
 
 Every line with a word must pass three rules: it reads as prose by its
-punctuation, it is no navigation bar, and it holds no boilerplate phrase.
+punctuation, it is no navigation bar, and it is not a boilerplate phrase with little around it.
 Everything is built from Spark's own expressions.
 """
 
@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "\\x20\\x09-\\x0D"
-#: What a line of prose ends with, closing quotes and brackets aside.
-SENTENCE_END = "[.!?:;…。！？][\"'”’»)\\]]*\\s*$"
+#: What a line of prose ends with, closing quotes and brackets aside: the end marks of
+#: all scripts, or any letter of the scripts that write none.
+SENTENCE_END = "[.!?:;…。！？．｡।॥؟۔։።។။།\\p{IsThai}\\p{IsLao}][\"'”’»)\\]]*\\s*$"
 #: Marks that make up little of ordinary prose.
 NOISE = "#*$%&|<>{}[]=+~^_\\/!?"
 #: Signs between the entries of menus, breadcrumbs and link lists.
 SEPARATORS = "(?:\\s[|»›>·•]\\s.*){2,}"
-#: Phrases of page furniture, in lower case.
+#: Phrases of page furniture, in lower case.  They remove a line of which they are a fifth or more.
 BOILERPLATE = ["all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "use of cookies",
                "accept cookies", "enable javascript", "javascript is disabled", "click here", "read more", "sign up for",
                "subscribe to our", "log in to", "share this", "follow us on", "back to top", "lorem ipsum", "skip to content"]
@@ -51,7 +52,9 @@ def passes_rules(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules."""
     noise = F.length(line) - F.length(without(line, NOISE))
     prose = line.rlike(SENTENCE_END) & (noise * 10 <= F.length(line))
-    return prose & ~line.rlike(SEPARATORS) & ~line.rlike("(?i)" + "|".join(BOILERPLATE))
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    furniture = line.rlike(phrases) & (5 * F.length(F.regexp_replace(line, phrases, "")) <= 4 * F.length(line))
+    return prose & ~line.rlike(SEPARATORS) & ~furniture
 
 
 def clean_lines(docs: DataFrame, least_words: int = 50, most_lost: float = 0.5, most_repeated: int = 50) -> DataFrame:

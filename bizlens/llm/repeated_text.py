@@ -7,10 +7,14 @@ to the word wherever they begin and end.  Units are compared in lower case and
 with plain spacing.  Of equal units anywhere in the corpus, the earliest one (by
 document id, then place) stays, and the others are removed.
 
-Only runs that may repeat are compared.  Each run has an anchor, the shorter run
-inside it with the least code, so equal runs have equal anchors at different
-places.  About one word in 18 starts an anchor; runs whose anchor occurs once in
-the corpus are left out.
+Only runs that may repeat are compared.  Each run has two anchors, the shorter runs
+inside it with the least and the greatest code, so equal runs have equal anchors at
+different places.  About one word in nine starts an anchor; runs with an anchor that
+occurs once in the corpus are left out.
+
+All units meet in one shuffle.  Before it, each task compares the units of many
+documents at once and settles all but the earliest of equal ones, so a passage that
+stands in a large part of the corpus sends few rows to its task.
 """
 
 from __future__ import annotations
@@ -64,21 +68,26 @@ def least_of(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def run_anchors(words: np.ndarray) -> np.ndarray:
-    """The code of the anchor of every run of RUN_WORDS words."""
-    return least_of(shingle_codes(words, ANCHOR_WORDS), RUN_WORDS - ANCHOR_WORDS + 1)
+def run_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the two anchors of every run of RUN_WORDS words."""
+    codes, width = shingle_codes(words, ANCHOR_WORDS), RUN_WORDS - ANCHOR_WORDS + 1
+    return least_of(codes, width), ~least_of(~codes, width)
 
 
 def anchors(words: np.ndarray) -> np.ndarray:
-    """The codes of all places that are the anchor of some run, in order."""
-    of_runs = run_anchors(words)
-    if not len(of_runs):
-        return of_runs
+    """The codes of all places that are an anchor of some run."""
+    least, greatest = run_anchors(words)
+    if not len(least):
+        return least
     width = RUN_WORDS - ANCHOR_WORDS + 1
-    edge = np.zeros(width - 1, np.uint64)
-    greatest = ~least_of(~np.concatenate([edge, of_runs, edge]), width)
     codes = shingle_codes(words, ANCHOR_WORDS)
-    return codes[codes == greatest]
+    edge = np.zeros(width - 1, np.uint64)
+
+    def at_places(of_runs: np.ndarray, of_words: np.ndarray) -> np.ndarray:
+        """Whether each place holds the least code of one of the runs around it."""
+        return ~least_of(~np.concatenate([edge, of_runs, edge]), width) == of_words
+
+    return codes[at_places(least, codes) | at_places(~greatest, ~codes)]
 
 
 def word_starts(text: str) -> np.ndarray:
@@ -87,31 +96,61 @@ def word_starts(text: str) -> np.ndarray:
     return np.append(np.flatnonzero(~white & np.concatenate([[True], white[:-1]])), len(text))
 
 
-def anchored_runs(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``start``, ``end`` and ``digest`` of all runs whose anchor occurs at several places."""
-    places = marked.select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
-    several = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    held = pin(places.join(several, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors")), "text_anchors")
-    held = held.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__of"), "anchors")
-    rows = docs.join(held, (F.col("text_key") == F.col("__of")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+def settled(digests: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which rows equal a row at a smaller place; ``digests`` has two columns."""
+    order = np.lexsort((places, digests[:, 1], digests[:, 0]))
+    ordered = digests[order]
+    new = np.append(True, (ordered[1:] != ordered[:-1]).any(1))[:len(order)]
+    first = places[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    out = np.zeros(len(order), bool)
+    out[order] = places[order] > first
+    return out
+
+
+def all_units(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``start``, ``end`` and the digest ``code``, ``more`` of all units that may repeat.
+
+    ``shared`` has the anchors of each document that occur at several places.  ``again``
+    marks units that an earlier place is known to hold; their digests are unique.
+    """
+    shared = shared.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__of"), "anchors")
+    rows = docs.join(shared, (F.col("text_key") == F.col("__of")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                texts = part["text"].to_pylist()
+                texts, keys = part["text"].to_pylist(), part["text_key"].to_pylist()
+                ids = [i.encode() if isinstance(i, str) else i for i in part["doc_id"].to_pylist()]
+                names = [(i is not None, i or 0 if not isinstance(i, bytes) else i, k) for i, k in zip(ids, keys)]
+                ranks = {name: rank for rank, name in enumerate(sorted(set(names)))}
+                of, starts, ends, digests = [], [], [], []
                 for i, words in enumerate(lowered_codes(texts)):
-                    of_runs = run_anchors(words)
-                    at = np.flatnonzero(np.isin(of_runs, part["anchors"][i].values.to_numpy().view(np.uint64)))
-                    starts = word_starts(texts[i])
-                    digests = np.stack([of_runs[at], shingle_codes(words, RUN_WORDS)[at]], 1)
-                    of = pa.array(np.full(len(at), i))
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"].take(of), part["text_key"].take(of), pa.array(starts[at]), pa.array(starts[at + RUN_WORDS]),
-                         pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(digests.tobytes())]).cast(pa.binary())],
-                        names=["doc_id", "text_key", "start", "end", "digest"])
-
-    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_key"], T.StructField("start", T.LongType()),
-                           T.StructField("end", T.LongType()), T.StructField("digest", T.BinaryType())])
+                    found = units(texts[i])
+                    starts.append(np.array([u[0] for u in found], np.int64))
+                    ends.append(np.array([u[1] for u in found], np.int64))
+                    digests.append(np.frombuffer(b"".join(u[2] for u in found), np.uint64).reshape(-1, 2))
+                    of.append(np.full(len(found), i))
+                    if not part["anchors"][i].is_valid:
+                        continue
+                    held = part["anchors"][i].values.to_numpy().view(np.uint64)
+                    least, greatest = run_anchors(words)
+                    at = np.flatnonzero(np.isin(least, held) & np.isin(greatest, held))
+                    letters = word_starts(texts[i])
+                    starts.append(letters[at])
+                    ends.append(letters[at + RUN_WORDS])
+                    digests.append(np.stack([least, shingle_codes(words, RUN_WORDS)], 1)[at])
+                    of.append(np.full(len(at), i))
+                row, start, digest = np.concatenate(of), np.concatenate(starts), np.concatenate(digests)
+                again = settled(digest, np.array([ranks[n] for n in names])[row] << 32 | start)
+                unique = np.stack([np.array(keys)[row].view(np.uint64) + start.astype(np.uint64), np.concatenate(ends).astype(np.uint64)], 1)
+                digest = np.where(again[:, None], unique, digest).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(row)), part["text_key"].take(pa.array(row)), pa.array(start), pa.array(np.concatenate(ends)),
+                     pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(again)],
+                    names=["doc_id", "text_key", "start", "end", "code", "more", "again"])
+
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_key"], *[T.StructField(c, T.LongType()) for c in ("start", "end", "code", "more")],
+                           T.StructField("again", T.BooleanType())])
     return rows.select("doc_id", "text_key", "text", "anchors").mapInArrow(run, schema)
 
 
@@ -123,20 +162,16 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     equal in id and text count as one document; a missing id ranks first.
     """
     def found(texts: list[str | None]) -> list:
-        split = [units(t) for t in texts]
-        return [*([[u[k] for u in one] for one in split] for k in range(3)),
-                [anchors(words).view(np.int64) for words in lowered_codes(texts)]]
+        return [[anchors(words).view(np.int64) for words in lowered_codes(texts)]]
 
-    lists = {"start": T.ArrayType(T.LongType()), "end": T.ArrayType(T.LongType()), "digest": T.ArrayType(T.BinaryType()),
-             "anchors": T.ArrayType(T.LongType())}
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
-    marked = pin(with_text_columns(keyed, lists, found, ["doc_id", "text_key"]), "text_units")
-    sentences = (marked.select("doc_id", "text_key", F.explode(F.arrays_zip("start", "end", "digest")).alias("u"))
-                 .select("doc_id", "text_key", "u.*"))
-    every = sentences.unionByName(pin(anchored_runs(keyed, marked), "text_runs"))
-    place = F.struct("doc_id", "text_key", "start")
-    first = every.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
-    repeats = every.join(first.select("digest", "kept"), "digest").where(place != F.col("kept"))
+    marked = pin(with_text_columns(keyed, {"anchors": T.ArrayType(T.LongType())}, found, ["doc_id", "text_key"]), "text_anchors")
+    places = marked.select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
+    several = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = places.join(several, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
+    # Copies of one row have equal places and thus equal ranks.
+    by_place = Window.partitionBy("code", "more").orderBy("doc_id", "text_key", "start")
+    repeats = all_units(keyed, shared).withColumn("rank", F.rank().over(by_place)).where("again OR rank > 1")
     in_order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     apart = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (repeats.select("doc_id", "text_key", "start", "end", F.coalesce(apart, F.lit(True)).cast("int").alias("apart"))

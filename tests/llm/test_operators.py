@@ -90,6 +90,18 @@ def test_line_rules_keep_prose_and_reject_furniture(spark):
     assert got[3].clean_text == "\n".join(line for line in good.split("\n") if line)
 
 
+def test_prose_of_all_scripts_and_articles_on_one_line_stay(spark):
+    rng = random.Random(6)
+    letters = {"hindi": ("कखगचजटडतदनपबमयरलवसह", "।"), "arabic": ("ابتثجحدرسشصطعفقكلمنهوي", "؟"), "thai": ("กขคงจชซดตทนบปผพมยรลวสห", "")}
+    texts = []
+    for script, end in letters.values():
+        lines = [" ".join("".join(rng.choices(script, k=5)) for _ in range(12)) + end for _ in range(12)]
+        texts.append("\n".join(lines))
+    article = prose(rng, 150).replace("\n", " ")
+    texts.append(article + " To learn how it ended, read more next week.")
+    assert [r.kept for r in clean_lines(table(spark, texts)).orderBy("doc_id").collect()] == [True] * 4
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, odd):
     rng = random.Random(5)
     texts, labels = [], []
