@@ -30,12 +30,6 @@ def clean_text(c: str | Column, tokens: Iterable[str] = PLACEHOLDER_TOKENS) -> C
     return F.when(~is_placeholder(c, tokens), F.trim(_col(c)))
 
 
-def fill_placeholder(c: str | Column, fill: str,
-                     tokens: Iterable[str] = PLACEHOLDER_TOKENS) -> Column:
-    """The text unchanged, or ``fill`` for a placeholder (e.g. ``'unknown'`` for labels)."""
-    return F.when(is_placeholder(c, tokens), F.lit(fill)).otherwise(_col(c))
-
-
 def leading_decimal(c: str | Column, precision: int = 8, scale: int = 2) -> Column:
     """The leading decimal number of a trimmed text such as ``'13.4 km'`` or ``' 20km '``.
 

@@ -1,12 +1,11 @@
 """DataFrame -> DataFrame building blocks shared by the jobs."""
 
 from bizlens.operators.intervals import match_latest_interval
-from bizlens.operators.lists import explode_with_position, zip_lists
-from bizlens.operators.percentiles import approx_percentiles, exact_percentiles
+from bizlens.operators.lists import zip_lists
+from bizlens.operators.percentiles import exact_percentiles
 from bizlens.operators.ranking import keep_max, top_with_ties
 from bizlens.operators.shares import with_share
 from bizlens.operators.sizing import checked_broadcast
 
-__all__ = ["approx_percentiles", "checked_broadcast", "exact_percentiles",
-           "explode_with_position", "keep_max", "match_latest_interval", "top_with_ties",
+__all__ = ["checked_broadcast", "exact_percentiles", "keep_max", "match_latest_interval", "top_with_ties",
            "with_share", "zip_lists"]

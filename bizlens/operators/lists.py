@@ -1,4 +1,4 @@
-"""Row generators over array columns: one row per list item, or per zipped position."""
+"""Row generators over array columns: one row per zipped position."""
 
 from __future__ import annotations
 
@@ -6,14 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def explode_with_position(df: DataFrame, list_col: str, item_col: str,
-                          pos_col: str = "pos") -> DataFrame:
-    """One row per item of ``list_col`` with its 1-based position; empty lists give no rows."""
-    others = [c for c in df.columns if c != list_col]
-    return (df.select(*others, F.posexplode(list_col).alias("__pos", item_col))
-            .withColumn(pos_col, (F.col("__pos") + 1).cast("int")).drop("__pos"))
-
-
 def zip_lists(df: DataFrame, left: str, right: str, left_item: str, right_item: str,
               pos_col: str = "pos") -> DataFrame:
     """Pair two lists position by position, padding the shorter with NULL.

@@ -1,4 +1,4 @@
-"""Exact discrete percentiles and their approximate counterpart.
+"""Exact discrete percentiles.
 
 The exact percentile ``p`` of a group is the smallest value whose cumulative
 share of the group's rows, sorted ascending with repeats counted, is at least
@@ -89,17 +89,3 @@ def percentiles_from_counts(counts: DataFrame, value: str, n_col: str,
                            "__range")
                .withColumn("__cum", F.col("__offset") + F.sum("__n").over(w_in_range)))
     return _pick(counted, [], value, percents)
-
-
-def approx_percentiles(df: DataFrame, value: str, percents: Mapping[str, int],
-                       group_by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
-    """Approximate percentiles with a mergeable sketch, for groups too large to sort.
-
-    Each returned value is a value of the group; its rank is within
-    ``1 / accuracy`` of the group size of the exact rank.
-    """
-    keys = list(group_by)
-    aggs = [F.percentile_approx(value, percent / 100.0, accuracy).alias(name)
-            for name, percent in percents.items()]
-    nonnull = df.where(F.col(value).isNotNull())
-    return nonnull.groupBy(*keys).agg(*aggs) if keys else nonnull.agg(*aggs)
