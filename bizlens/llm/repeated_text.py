@@ -37,6 +37,8 @@ UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?!\s)[^\n.!?]*)*(?:[.!?]*\s+|[.!?]*$)")
 LEAST_WORDS = 5
 RUN_WORDS = 50
 ANCHOR_WORDS = 16
+#: Stands for half of a digest where none is needed any more.
+KNOWN = 0
 #: Code points of white space, none of which lies beyond the last one listed.
 WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 
@@ -107,11 +109,22 @@ def settled(digests: np.ndarray, places: np.ndarray) -> np.ndarray:
     return out
 
 
+def stretches(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join spans of the same row that touch or overlap."""
+    order = np.lexsort((starts, rows))
+    rows, starts, ends = rows[order], starts[order], ends[order]
+    reached = np.maximum.accumulate((rows << 32) + ends)
+    new = np.append(True, (rows[1:] << 32) + starts[1:] > reached[:-1])[:len(rows)]
+    last = np.append(new[1:], True)[:len(rows)]
+    return rows[new], starts[new], reached[last] & 0xFFFFFFFF
+
+
 def all_units(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``start``, ``end`` and the digest ``code``, ``more`` of all units that may repeat.
+    """``doc_id``, ``text_key``, ``span`` and the digest ``code``, ``more`` of all units that may repeat.
 
-    ``shared`` has the anchors of each document that occur at several places.  ``again``
-    marks units that an earlier place is known to hold; their digests are unique.
+    ``shared`` has the anchors of each document that occur at several places.  A span is
+    the start times 2^31 plus the length, which takes less room on the way than two columns.
+    Stretches that earlier places are known to hold have KNOWN in place of ``more``, and a ``code`` of their own.
     """
     shared = shared.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__of"), "anchors")
     rows = docs.join(shared, (F.col("text_key") == F.col("__of")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left")
@@ -141,16 +154,20 @@ def all_units(docs: DataFrame, shared: DataFrame) -> DataFrame:
                     digests.append(np.stack([least, shingle_codes(words, RUN_WORDS)], 1)[at])
                     of.append(np.full(len(at), i))
                 row, start, digest = np.concatenate(of), np.concatenate(starts), np.concatenate(digests)
+                end = np.concatenate(ends)
                 again = settled(digest, np.array([ranks[n] for n in names])[row] << 32 | start)
-                unique = np.stack([np.array(keys)[row].view(np.uint64) + start.astype(np.uint64), np.concatenate(ends).astype(np.uint64)], 1)
-                digest = np.where(again[:, None], unique, digest).view(np.int64)
+                held_row, held_start, held_end = stretches(row[again], start[again], end[again])
+                row, start, end = (np.concatenate(x) for x in ((row[~again], held_row), (start[~again], held_start), (end[~again], held_end)))
+                digest = digest.view(np.int64)
+                digest[digest[:, 1] == KNOWN, 1] = ~KNOWN
+                own = np.stack([np.array(keys, np.int64)[held_row] + held_start, np.full(len(held_row), KNOWN)], 1)
+                codes = np.concatenate([digest[~again], own])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(row)), part["text_key"].take(pa.array(row)), pa.array(start), pa.array(np.concatenate(ends)),
-                     pa.array(digest[:, 0]), pa.array(digest[:, 1]), pa.array(again)],
-                    names=["doc_id", "text_key", "start", "end", "code", "more", "again"])
+                    [part["doc_id"].take(pa.array(row)), part["text_key"].take(pa.array(row)), pa.array(start << 31 | end - start),
+                     *map(pa.array, codes.T)],
+                    names=["doc_id", "text_key", "span", "code", "more"])
 
-    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_key"], *[T.StructField(c, T.LongType()) for c in ("start", "end", "code", "more")],
-                           T.StructField("again", T.BooleanType())])
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_key"], *[T.StructField(c, T.LongType()) for c in ("span", "code", "more")]])
     return rows.select("doc_id", "text_key", "text", "anchors").mapInArrow(run, schema)
 
 
@@ -170,8 +187,10 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     several = places.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = places.join(several, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
     # Copies of one row have equal places and thus equal ranks.
-    by_place = Window.partitionBy("code", "more").orderBy("doc_id", "text_key", "start")
-    repeats = all_units(keyed, shared).withColumn("rank", F.rank().over(by_place)).where("again OR rank > 1")
+    by_place = Window.partitionBy("code", "more").orderBy("doc_id", "text_key", "span")
+    repeats = (all_units(keyed, shared).withColumn("rank", F.rank().over(by_place)).where((F.col("rank") > 1) | (F.col("more") == KNOWN))
+               .select("doc_id", "text_key", "span").repartition("doc_id", "text_key")
+               .withColumn("start", F.shiftright("span", 31)).withColumn("end", F.col("start") + F.col("span").bitwiseAND(2 ** 31 - 1)))
     in_order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     apart = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (repeats.select("doc_id", "text_key", "start", "end", F.coalesce(apart, F.lit(True)).cast("int").alias("apart"))
