@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from bizlens.llm.texts import shingle_codes, slices, with_text_columns, word_codes
-from bizlens.sources.sinks import pin
 
 #: A unit ends after a line end, or after a closing mark and white space.
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?!\s)[^\n.!?]*)*(?:[.!?]*\s+|[.!?]*$)")
@@ -92,6 +91,23 @@ def anchors(words: np.ndarray) -> np.ndarray:
     return codes[at_places(least, codes) | at_places(~greatest, ~codes)]
 
 
+def counted_anchors(texts: list[str | None]) -> list[list[np.ndarray]]:
+    """Each text's anchors, and the keys to count them by: the anchors themselves for the first two of equal ones.
+
+    Others are known to occur several times.  Keys of their own spare the task that counts a common anchor.
+    """
+    found = [anchors(words) for words in lowered_codes(texts)]
+    codes = np.concatenate([np.zeros(0, np.uint64), *found])
+    order = np.argsort(codes, kind="stable")
+    new = np.append(True, codes[order][1:] != codes[order][:-1])[:len(order)]
+    places = np.arange(len(order))
+    nth = np.empty(len(order), np.uint64)
+    nth[order] = places - np.maximum.accumulate(np.where(new, places, 0))
+    keys = np.where(nth < 2, codes, codes + nth * np.uint64(0x9E3779B97F4A7C15))
+    ends = np.cumsum([len(f) for f in found])[:-1]
+    return [np.split(x.view(np.int64), ends) for x in (codes, keys)]
+
+
 def word_starts(text: str) -> np.ndarray:
     """Where each word starts, and the end of the text."""
     white = WHITE[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), len(WHITE) - 1)]
@@ -122,12 +138,11 @@ def stretches(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
 def all_units(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``span`` and the digest ``code``, ``more`` of all units that may repeat.
 
-    ``shared`` has the anchors of each document that occur at several places.  A span is
+    ``shared`` has the anchors of each ``text_key`` that occur at several places.  A span is
     the start times 2^31 plus the length, which takes less room on the way than two columns.
     Stretches that earlier places are known to hold have KNOWN in place of ``more``, and a ``code`` of their own.
     """
-    shared = shared.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__of"), "anchors")
-    rows = docs.join(shared, (F.col("text_key") == F.col("__of")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    rows = docs.join(shared, "text_key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,17 +193,17 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     characters of the original text.  Null and empty texts have no units.  Rows
     equal in id and text count as one document; a missing id ranks first.
     """
-    def found(texts: list[str | None]) -> list:
-        return [[anchors(words).view(np.int64) for words in lowered_codes(texts)]]
-
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
-    marked = pin(with_text_columns(keyed, {"anchors": T.ArrayType(T.LongType())}, found, ["doc_id", "text_key"]), "text_anchors")
-    places = marked.select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
-    several = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = places.join(several, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
+    lists = {"anchors": T.ArrayType(T.LongType()), "keys": T.ArrayType(T.LongType())}
+    places = (with_text_columns(keyed, lists, counted_anchors, ["text_key"])
+              .select("text_key", F.explode(F.arrays_zip("anchors", "keys")).alias("at")).select("text_key", "at.*"))
+    several = (F.count("*").over(Window.partitionBy("keys")) > 1) | (F.col("keys") != F.col("anchors"))
+    shared = (places.withColumn("several", several).where("several")
+              .groupBy("text_key").agg(F.collect_set("anchors").alias("anchors")))
     # Copies of one row have equal places and thus equal ranks.
     by_place = Window.partitionBy("code", "more").orderBy("doc_id", "text_key", "span")
-    repeats = (all_units(keyed, shared).withColumn("rank", F.rank().over(by_place)).where((F.col("rank") > 1) | (F.col("more") == KNOWN))
+    # The runs of one anchor travel together, which packs them tighter.
+    repeats = (all_units(keyed, shared).repartition("code").withColumn("rank", F.rank().over(by_place)).where((F.col("rank") > 1) | (F.col("more") == KNOWN))
                .select("doc_id", "text_key", "span").repartition("doc_id", "text_key")
                .withColumn("start", F.shiftright("span", 31)).withColumn("end", F.col("start") + F.col("span").bitwiseAND(2 ** 31 - 1)))
     in_order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
