@@ -345,3 +345,45 @@ def trial_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return (sizes.join(paying, ["cohort_month", "months"], "left")
             .withColumn("paying", F.coalesce("paying", F.lit(0)))
             .select("cohort_month", "months", "customers", "paying", pct("paying", "customers").alias("pct")))
+
+
+def recurring_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly recurring revenue and what changed it between two months' ends.
+
+    A customer is worth the monthly price of the plan held at a month's end, a twelfth of
+    the annual price for the annual plan.  Only months in which a customer took a step
+    can change that, so the log shrinks to one row for each of these before it is
+    compared month by month; totals then run over one row per calendar month.
+    Columns: month_start date, opening double, new_revenue double, returning_revenue double,
+    expansion double, contraction double, churned double, closing double,
+    paying_customers bigint.
+    """
+    log = plan_log(spark, data_dir).where(F.col("start_date").isNotNull())
+    # Yearly amounts are whole cents for every plan, so sums are exact.
+    yearly = F.when(F.col("plan_id") == PRO_ANNUAL, F.col("price")).when(
+        F.col("plan_id").isin(BASIC, PRO_MONTHLY), F.col("price") * 12).otherwise(0).cast("decimal(9,2)")
+    by_month = Window.partitionBy("customer_id").orderBy("month_start")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    held = (with_plans(spark, log).groupBy("customer_id", month_start("start_date").alias("month_start"))
+            .agg(F.max_by(yearly, F.struct("start_date", "plan_id")).alias("now"))
+            .withColumn("best", F.coalesce(F.max("now").over(earlier), F.lit(0)))
+            .withColumn("before", F.coalesce(F.lag("now").over(by_month), F.lit(0)))
+            .withColumn("change", F.col("now") - F.col("before")))
+    rises, falls, unpaid = F.col("change") > 0, F.col("change") < 0, F.col("before") == 0
+    kinds = {"new_revenue": rises & (F.col("best") == 0), "returning_revenue": rises & unpaid & (F.col("best") > 0),
+             "expansion": rises & ~unpaid, "contraction": falls & (F.col("now") > 0), "churned": falls & (F.col("now") == 0)}
+    moved = held.groupBy("month_start").agg(
+        F.sum("change").alias("net"), F.sum((F.col("now") > 0).cast("int") - (F.col("before") > 0).cast("int")).alias("joined"),
+        *[F.sum(F.when(kind, F.abs("change"))).alias(name) for name, kind in kinds.items()])
+    months = log.agg(F.min(month_start("start_date")).alias("first"), F.max(month_start("start_date")).alias("last")).select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month_start"))
+    so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+
+    def monthly(amount: Column) -> Column:
+        return F.coalesce(amount, F.lit(0)).cast("double") / 12
+
+    totals = (months.join(moved, "month_start", "left").withColumn("total", F.coalesce(F.sum("net").over(so_far), F.lit(0)))
+              .withColumn("paying", F.coalesce(F.sum("joined").over(so_far), F.lit(0))))
+    return totals.select(
+        "month_start", monthly(F.col("total") - F.coalesce("net", F.lit(0))).alias("opening"), *[monthly(F.col(name)).alias(name) for name in kinds],
+        monthly(F.col("total")).alias("closing"), F.col("paying").cast("bigint").alias("paying_customers"))

@@ -31,6 +31,10 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def spark_rounded(df):
+    return [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows(df)]
+
+
 def test_dispatches_without_a_runner_have_means(spark, tables):
     ordered = T(2025, 5, 1, 12, 0)
     folder = tables(
@@ -99,6 +103,17 @@ def test_retention_of_trial_customers(spark, tables):
     assert rows(subscriptions.trial_cohort_retention(spark, folder)) == [(D(2024, 1, 1), 1, 2, 1, 50.0), (D(2024, 1, 1), 2, 2, 0, 0.0)]
 
 
+def test_revenue_of_new_returning_and_lost_subscribers(spark, tables):
+    folder = tables(subscriptions=[
+        (1, 0, D(2024, 1, 25)), (1, 1, D(2024, 2, 1)), (1, 2, D(2024, 3, 5)), (1, 4, D(2024, 3, 31)), (1, 1, D(2024, 5, 31)),
+        (2, 2, D(2024, 1, 31)), (2, 1, D(2024, 5, 1)), (3, None, D(2024, 9, 1))])
+    got = spark_rounded(subscriptions.recurring_revenue_movements(spark, folder))
+    assert got == [  # opening, new, returning, expansion, contraction, churned, closing, paying
+        (D(2024, 1, 1), 0.0, 19.9, 0.0, 0.0, 0.0, 0.0, 19.9, 1), (D(2024, 2, 1), 19.9, 9.9, 0.0, 0.0, 0.0, 0.0, 29.8, 2),
+        (D(2024, 3, 1), 29.8, 0.0, 0.0, 0.0, 0.0, 9.9, 19.9, 1), (D(2024, 4, 1), 19.9, 0.0, 0.0, 0.0, 0.0, 0.0, 19.9, 1),
+        (D(2024, 5, 1), 19.9, 0.0, 9.9, 0.0, 10.0, 0.0, 19.8, 2)]
+
+
 def test_recipes_as_lists(spark, tables):
     folder = tables(pizza_recipes=[(1, "Verde", 2), (1, "Verde", 1), (1, "Verde", 1), (1, "Verde", 77), (2, "Plain", None)],
                     pizza_toppings=[(1, "basil"), (2, "Artichoke"), (3, None)])
