@@ -559,3 +559,33 @@ def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.min("pizza_name").alias("pizza_name"), F.sort_array(F.collect_set(named)).alias("toppings"))
             .select("pizza_id", "pizza_name", F.when(F.size("toppings") > 0, F.array_join(
                 F.transform("toppings", lambda t: t["topping_name"]), ", ")).alias("ingredients")))
+
+
+def daily_peak_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day with a pickup, the most deliveries under way at once, since when, and their runners.
+
+    A delivery is under way from its pickup up to, not including, the end of its
+    duration.  Deliveries are laid out by the hours that they touch, so that a busy
+    day spans many tasks; each hour counts starts against ends, and the day's peak is
+    the first of the greatest counts.
+    Columns: day date, pickups bigint, peak bigint, peak_from timestamp_ntz, runners bigint.
+    """
+    counted = (deliveries(spark, data_dir).where(~F.col("cancelled") & F.col("pickup_time").isNotNull() & (F.col("duration_min") > 0))
+               .select("order_id", "runner_id", F.col("pickup_time").alias("begins"),
+                       F.expr("pickup_time + make_dt_interval(0, 0, duration_min)").cast("timestamp_ntz").alias("ends")))
+    last_hour = F.expr("date_trunc('hour', ends - interval 1 second)").cast("timestamp_ntz")
+    by_hour = counted.withColumn("hour", F.explode(F.sequence(
+        F.date_trunc("hour", "begins").cast("timestamp_ntz"), last_hour, F.expr("interval 1 hour"))))
+    moments = F.array(F.struct(F.greatest("begins", "hour").alias("at"), F.lit(1).alias("change")), F.struct(F.col("ends").alias("at"), F.lit(-1).alias("change")))
+    so_far = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    levels = (by_hour.select("hour", F.explode(moments).alias("m")).select("hour", "m.*")
+              .where(F.col("at") < F.col("hour") + F.expr("interval 1 hour"))
+              .groupBy("hour", "at").agg(F.sum("change").alias("change")).withColumn("level", F.sum("change").over(so_far)))
+    # The greatest level, at its first moment.
+    peaks = (levels.groupBy(F.to_date("hour").alias("day"))
+             .agg(F.min(F.struct((-F.col("level")).alias("less"), F.col("at").alias("peak_from"))).alias("top"))
+             .select("day", (-F.col("top.less")).alias("peak"), "top.peak_from"))
+    pickups = counted.groupBy(F.to_date("begins").alias("day")).agg(F.count(F.lit(1)).alias("pickups"))
+    days = pickups.join(peaks, "day").withColumn("hour", F.date_trunc("hour", "peak_from").cast("timestamp_ntz"))
+    return (by_hour.join(days, "hour").where((F.col("begins") <= F.col("peak_from")) & (F.col("peak_from") < F.col("ends")))
+            .groupBy("day", "pickups", "peak", "peak_from").agg(F.count_distinct("runner_id").alias("runners")))

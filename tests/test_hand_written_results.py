@@ -47,6 +47,17 @@ def test_dispatches_without_a_runner_have_means(spark, tables):
     assert delivery.delivery_overview(spark, folder).first().duration_range_min == 15
 
 
+def test_peaks_of_deliveries_under_way(spark, tables):
+    def order(number, runner, pickup, minutes, cancelled=None):
+        return number, runner, f"2025-05-{pickup}:00", "1km", str(minutes), cancelled
+
+    folder = tables(runner_orders=[
+        order(1, 7, "01 10:00", 30), order(2, 7, "01 10:30", 200), order(3, 8, "01 12:10", 10), order(4, 9, "01 12:20", 5),  # ends are not under way
+        order(5, 7, "01 23:50", 60), order(6, 8, "01 23:55", 20), order(7, 8, "02 09:00", 10), order(8, 8, "03 00:30", 10), order(9, 1, "03 00:30", 9, "gone")])
+    assert rows(delivery.daily_peak_deliveries(spark, folder)) == [
+        (D(2025, 5, 1), 6, 2, T(2025, 5, 1, 12, 10), 2), (D(2025, 5, 2), 1, 2, T(2025, 5, 2), 2), (D(2025, 5, 3), 1, 1, T(2025, 5, 3, 0, 30), 1)]
+
+
 def test_a_missing_user_is_no_user(spark, tables):
     folder = tables(web_users=[(1, "a", None), (1, "b", None), (None, "c", None)])
     assert rows(clickstream.user_cookie_stats(spark, folder)) == [(1, 3, 3.0)]
