@@ -3,7 +3,8 @@
 Best-fit decreasing: a document longer than a sequence is first cut into full
 sequences; what remains of all documents is placed from the longest piece to
 the shortest, each into the open sequence with the least sufficient room.  A
-segment tree over remaining room finds that sequence in a few steps.
+segment tree over remaining room finds that sequence in a few steps.  Sequences
+that stay far from full are joined and cut again without any padding.
 
 Every task packs the documents of its own partition in bounded groups, so no
 token is shuffled and memory does not grow with the table.
@@ -141,6 +142,33 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[tuple[int, int, in
     return placed, sequences
 
 
+def close_gaps(placed: list[tuple[int, int, int, int]], sequences: int, lengths: list[int],
+               capacity: int) -> tuple[list[tuple[int, int, int, int, int]], int]:
+    """Add the length to each placed piece, and cut anew what lies in sequences less than 15/16 full.
+
+    Their pieces form full sequences and, for the last tokens, sequences whose
+    lengths are falling powers of two, which need no padding.
+    """
+    pieces, filled = [], [0] * sequences
+    for i, start, sequence, offset in placed:
+        n = min(capacity, lengths[i] - start)
+        pieces.append((i, start, sequence, offset, n))
+        filled[sequence] += n
+    loose = {s for s, n in enumerate(filled) if n < capacity - capacity // 16}
+    kept = [p for p in pieces if p[2] not in loose]
+    left = sum(filled[s] for s in loose)
+    size = offset = 0
+    for i, start, _, _, n in sorted((p for p in pieces if p[2] in loose), key=lambda p: (p[2], p[3])):
+        while n:
+            if offset == size:
+                size = capacity if left >= capacity else 1 << left.bit_length() - 1
+                offset, sequences = 0, sequences + 1
+            part = min(n, size - offset)
+            kept.append((i, start, sequences - 1, offset, part))
+            start, n, offset, left = start + part, n - part, offset + part, left - part
+    return kept, sequences
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096,
                    end_id: int = 2, group_tokens: int = 8_000_000, with_ids: bool = True) -> DataFrame:
     """Cut and place all documents; one row per piece.
@@ -148,7 +176,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder that the
     environment variable TOKENIZER_DIR names.  ``end_id`` closes each document,
     so an empty or missing text is one token long.  A task packs groups of about
-    ``group_tokens`` tokens; a repeated row is packed as often as it occurs, and
+    ``group_tokens`` tokens.  A sequence is to be padded to ``capacity`` unless its
+    length is a power of two; such short ones, at most one of each length, close
+    a group.  A repeated row is packed as often as it occurs, and
     columns besides ``doc_id`` and ``text`` are left out.
 
     Returns ``doc_id``, ``start`` (tokens of the document before the piece),
@@ -162,12 +192,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     end = end_id.to_bytes(4, "little")
 
     def pieces(ids: list, tokens: list[bytes], first: int) -> tuple[pa.RecordBatch, int]:
-        placed, sequences = best_fit([len(t) // 4 for t in tokens], capacity)
-        parts = [tokens[i][4 * start:4 * (start + capacity)] for i, start, _, _ in placed]
+        lengths = [len(t) // 4 for t in tokens]
+        placed, sequences = close_gaps(*best_fit(lengths, capacity), lengths, capacity)
+        parts = [tokens[i][4 * start:4 * (start + n)] for i, start, _, _, n in placed]
         columns = {
             "doc_id": ids.take(pa.array([p[0] for p in placed], pa.int64())),
             "start": pa.array([p[1] for p in placed], pa.int64()),
-            "length": pa.array([len(b) // 4 for b in parts], pa.int64()),
+            "length": pa.array([p[4] for p in placed], pa.int64()),
             "ids_crc32": pa.array([zlib.crc32(b) for b in parts], pa.int64()),
             "doc_tokens": pa.array([len(tokens[p[0]]) // 4 for p in placed], pa.int64()),
             "sequence_id": pa.array([first + p[2] for p in placed], pa.int64()),

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from bizlens.llm.packing import WordEncoder, best_fit, pack_documents
+from bizlens.llm.packing import WordEncoder, best_fit, close_gaps, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = ["", "  \n\t ", "The cat's naïve café, isn't it?", "a<|endoftext|>b <|startoftext|>", "ÀÉ ΣΑΣ İstanbul 1234",
@@ -67,5 +67,23 @@ def test_pieces_restore_every_document(spark):
         assert at <= 64
 
 
+@pytest.mark.parametrize("capacity", [64, 100])
+def test_small_groups_leave_little_padding(capacity):
+    rng = random.Random(6)
+    for count in (1, 2, 5, 40):
+        lengths = [rng.randint(1, 3 * capacity // 2) for _ in range(count)]
+        placed, sequences = close_gaps(*best_fit(lengths, capacity), lengths, capacity)
+        tokens, filled = set(), {}
+        for i, start, sequence, offset, n in placed:
+            tokens |= {(i, k) for k in range(start, start + n)}
+            filled.setdefault(sequence, []).append((offset, n))
+        assert len(tokens) == sum(lengths) == sum(p[4] for p in placed) and len(filled) <= sequences
+        for pieces in filled.values():
+            pieces.sort()
+            size = sum(n for _, n in pieces)
+            assert [o for o, _ in pieces] == [sum(n for _, n in pieces[:k]) for k in range(len(pieces))]
+            assert capacity - capacity // 16 <= size <= capacity or size & size - 1 == 0
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
