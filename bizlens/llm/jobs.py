@@ -75,7 +75,7 @@ def line_cleaning_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes, with each text's checksum."""
-    return shard_by_bytes(read_documents(spark, data_dir)).select(
+    return shard_by_bytes(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

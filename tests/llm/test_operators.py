@@ -184,6 +184,22 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, odd):
         assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_repeated_rows_are_divided_among_shards(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 6) for _ in range(500)]
+    rows = [(i, t, {"made": "up"}) for i, t in enumerate(texts)] + [(-1, "The same row again and again.", {"a": "b"})] * 25_000 + [(-1, None, None)] * 300
+    docs = spark.createDataFrame(rows, "doc_id long, text string, notes map<string,string>")
+    for task_bytes in (1 << 30, 20_000):
+        out = shard_by_bytes(docs, 7, task_bytes=task_bytes).collect()
+        assert Counter((r.doc_id, r.text) for r in out) == Counter((i, t) for i, t, _ in rows)
+        sizes, slots = Counter(), {}
+        for r in out:
+            sizes[r.shard] += r.size
+            slots.setdefault(r.shard, []).append(r.slot)
+        assert len(sizes) == 7 and max(sizes.values()) - min(sizes.values()) < 500
+        assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def brute_links(texts, threshold=0.8):
     sets = [set(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
     return [{j for j, b in enumerate(sets) if j != i and len(a & b) >= threshold * len(a | b)} for i, a in enumerate(sets)]
