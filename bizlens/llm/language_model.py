@@ -64,21 +64,33 @@ def pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before << 1 ^ word
 
 
-def draw_tables(customers: np.ndarray, base: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def chances(codes: np.ndarray, seed: int) -> np.ndarray:
+    """A number from 0 to 1 for each code, the same wherever and in whatever order the codes are met."""
+    mixed = codes.astype(np.uint64) ^ np.uint64(xxh64_intdigest(seed.to_bytes(8, "little")))
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(factor)
+    return (mixed >> np.uint64(11)) / 2.0 ** 53
+
+
+def draw_tables(customers: np.ndarray, base: np.ndarray, discount: float, codes: np.ndarray, seed: int) -> np.ndarray:
     """Sampled numbers of tables for each dish with the given customers.
 
-    ``base`` is the weight of a new table for the dish.  The first ten customers
-    are seated one by one, later ones in blocks of a tenth of those seated.
+    ``base`` is the weight of a new table for the dish, and ``codes`` tell the
+    dishes apart in drawing.  The first ten customers are seated one by one, later
+    ones in blocks of a tenth of those seated; a block opens its expected number of
+    tables, rounded up or down at random.
     """
     tables = np.minimum(customers, 1).astype(float)
     seated = tables.copy()
     rest = np.flatnonzero(customers > 1)
+    step = 0
     while len(rest):
         now, total = seated[rest], customers[rest]
         block = np.minimum(np.maximum(now // 10, 1), total - now)
         new = base[rest] / (base[rest] + now - discount * tables[rest])
-        tables[rest] += rng.binomial(block.astype(np.int64), new.clip(0, 1))
+        tables[rest] += np.floor(block * new.clip(0, 1) + chances(codes[rest], seed << 20 | step))
         seated[rest] += block
+        step += 1
         rest = rest[seated[rest] < total]
     return tables
 
@@ -119,7 +131,7 @@ class Spelling:
 
 def fit_spelling(counts: np.ndarray, samples: int = 8, burn_in: int = 4, seed: int = 1) -> np.ndarray:
     """Probability of each symbol after each context, averaged over samples of the seating."""
-    rng, width = np.random.default_rng(seed), 1 << SYMBOL_BITS
+    width = 1 << SYMBOL_BITS
     tables = [np.zeros((width ** k, width)) for k in range(CONTEXT + 1)]
     customers = [t.copy() for t in tables]
     customers[CONTEXT] = counts.reshape(-1, width).astype(float)
@@ -145,7 +157,8 @@ def fit_spelling(counts: np.ndarray, samples: int = 8, burn_in: int = 4, seed: i
         for k in range(CONTEXT, -1, -1):
             held = customers[k] > 0
             tables[k] = np.zeros_like(customers[k])
-            tables[k][held] = draw_tables(customers[k][held], base[k][held], discounts[k], rng)
+            tables[k][held] = draw_tables(customers[k][held], base[k][held], discounts[k], np.flatnonzero(held),
+                                          (seed * (burn_in + samples) + step) * (CONTEXT + 1) + k)
             if k:
                 customers[k - 1] = tables[k].reshape(width, -1, width).sum(0)
         if step >= burn_in:
@@ -197,8 +210,8 @@ class WordRestaurant:
     def seat(self, words: list[bytes], customers: np.ndarray, draws: int) -> tuple[np.ndarray, np.ndarray]:
         """Weight of a new table and mean number of tables over some draws, for each word."""
         base = (STRENGTH + self.discount * self.tables) * self.spelling.probability(words)
-        rng = np.random.default_rng(abs(hash((len(words), int(customers.sum())))))
-        return base, sum(draw_tables(customers, base, self.discount, rng) for _ in range(draws)) / draws
+        codes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+        return base, sum(draw_tables(customers, base, self.discount, codes, i) for i in range(draws)) / draws
 
 
 def fit_words(counts: DataFrame, sweeps: int = 2, draws: int = 4) -> WordRestaurant:
@@ -293,8 +306,8 @@ def seat_pairs(pairs: DataFrame, words: DataFrame, draws: int = 4) -> tuple[Data
         for batch in batches:
             customers = batch["n"].to_numpy().astype(float)
             base = (STRENGTH + discount * batch["followers"].to_numpy()) * 10 ** batch["log10p"].to_numpy()
-            rng = np.random.default_rng(len(customers))
-            tables = sum(draw_tables(customers, base, discount, rng) for _ in range(draws)) / draws
+            codes = pair_code(batch["before"].to_numpy(), batch["code"].to_numpy())
+            tables = sum(draw_tables(customers, base, discount, codes, i) for i in range(draws)) / draws
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("before", "code", "n", "log10p")), pa.array(tables)],
                                              names=["before", "code", "n", "log10p", "tables"])
 

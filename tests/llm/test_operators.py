@@ -311,6 +311,14 @@ def test_language_model_hears_the_word_before(spark):
     assert all(out[i] > out[90 + i] + 20 for i in range(10))
 
 
+def test_language_model_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(16)
+    docs = table(spark, [prose(rng, rng.randint(1, 90)) for _ in range(200)])
+    one, many = ({r.doc_id: r["score"] for r in score_texts(docs.repartition(n, by), F.col("doc_id") > 50, 30).collect()}
+                 for n, by in ((1, "doc_id"), (7, "text")))
+    assert all(abs(one[i] - many[i]) < 1e-6 for i in one)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     with_lang = spark.createDataFrame([], "doc_id long, text string, lang string")
