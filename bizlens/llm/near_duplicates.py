@@ -33,8 +33,9 @@ BANDS, BAND_VALUES = 28, 6
 STEP = 24
 #: A pair is dropped when its chance of reaching the threshold is below this.
 TOLERANCE = 1e-6
-#: Text that one side of a comparison task holds.
-BLOCK_CHARS = 6_000_000
+#: Text that one side of a comparison task holds.  Each text counts as ROW_CHARS more, as memory also grows with the
+#: square of their number: a task compares 3000 short texts at most.
+BLOCK_CHARS, ROW_CHARS = 6_000_000, 4000
 MULTIPLIERS = (np.random.default_rng(7).integers(0, 2 ** 31, BANDS * BAND_VALUES, dtype=np.uint64) * 2 + 1).astype(np.uint32)
 
 
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = pin(keyed.join(near.select("node", "component", "copies", "digest", F.col("least_id").alias("doc")), "digest")
                   .where(F.col("doc_id").eqNullSafe(F.col("doc"))).select("node", "component", "copies", "text"),
                   "neighbourhood_texts")
-    blocks = (members.groupBy("component").agg(F.sum(F.length("text") + 1000).alias("size"))
+    blocks = (members.groupBy("component").agg(F.sum(F.length("text") + ROW_CHARS).alias("size"))
               .select("component", F.ceil(F.col("size") / BLOCK_CHARS).cast("int").alias("blocks")))
     tasks = (members.join(blocks, "component")
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
