@@ -4,7 +4,8 @@ A short item makes up a tiny part of a long document, so two sketches of equal
 length would hardly ever agree.  Documents are therefore partitioned by size:
 the hash range is cut into bins in proportion to the size class, and the sketch
 keeps each bin's least shingle code, so that a shingle survives about as often
-in a long document as in a short one.  An item is sketched at each size class.
+in a long document as in a short one: half of the time, while an item's shingles
+are many enough for one to survive.  An item is sketched at each size class.
 Where sketches meet, the share of the item's shingles in the document is
 counted on the words themselves.
 
@@ -26,10 +27,9 @@ from pyspark.sql import types as T
 from bizlens.llm.texts import shingle_codes, with_text_columns, word_codes
 
 SHINGLE_WORDS = 5
-#: Bins for each shingle of the largest document of a size class.
-BINS_PER_SHINGLE = 16
-#: Items with fewer shingles skip the sketch: any shared shingle leads to the count.
-SMALL_ITEM = 4
+#: Items with fewer shingles skip the sketch: any shared shingle leads to the count.  A size class has a bin for one or
+#: two shingles, so each survives with probability 0.43 or more, and one of the 20 that such an item shares with 0.99999.
+SMALL_ITEM = 24
 FILTER_BITS = 22
 
 
@@ -86,7 +86,7 @@ class ItemIndex:
     def contained(self, text: str, codes: np.ndarray, threshold: float) -> list[int]:
         """The items of which at least ``threshold`` of the shingles occur in the text."""
         codes = np.unique(codes)
-        bits = min(60, int(len(codes) - 1).bit_length() + BINS_PER_SHINGLE.bit_length() - 1)
+        bits = max(1, int(len(codes)).bit_length() - 1)
         held = self.sketches(bits)
         likely = codes[self.filter[codes >> np.uint64(64 - FILTER_BITS)]]
         least = set(np.intersect1d(likely, sketch(codes, bits), assume_unique=True).tolist())
