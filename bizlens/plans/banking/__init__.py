@@ -252,3 +252,50 @@ def overdraft_periods(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.min("balance").alias("lowest_balance")))
     return periods.select("customer_id", "start_date", "end_date",
                           F.datediff("end_date", "start_date").alias("days"), "lowest_balance")
+
+
+def node_storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage that each node must provide per month, one unit per unit of its customers' positive balances.
+
+    A customer's need lasts from a day with transactions to the next one and moves with
+    the customer between nodes; without an allocation it falls on the NULL node.  Only changes are
+    summed: a need is added to its node when it begins and taken off when it ends, so
+    no row is made for a customer's quiet days.
+    Columns: region_id int, node_id int, month_start date, peak_need bigint, peak_day date,
+    avg_need double.
+    """
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    changes = (transactions(spark, data_dir).select("customer_id", "txn_date", signed_amount().alias("signed"))
+               .where(F.col("signed").isNotNull()).groupBy("customer_id", "txn_date").agg(F.sum("signed").alias("net")))
+    span = changes.agg(month_start(F.min("txn_date")).alias("first"), F.date_add(F.last_day(F.max("txn_date")), 1).alias("after"))
+    balances = (changes.withColumn("need", F.sum("net").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("next_day", F.lead("txn_date").over(by_day)).where(F.col("need") > 0).crossJoin(F.broadcast(span))
+                .select("customer_id", "need", F.col("txn_date").alias("since"), F.coalesce("next_day", "after").alias("until")))
+    # An allocation's start is unique for its customer, so these lists are no longer than the calendar.
+    held = (allocations(spark, data_dir).groupBy("customer_id")
+            .agg(F.collect_list(F.struct("start_date", "end_date", "region_id", "node_id")).alias("held")))
+    moves = F.flatten(F.transform("held", lambda a: F.array(a["start_date"], F.date_add(a["end_date"], 1))))
+    inside = F.filter(F.coalesce(moves, F.array().cast("array<date>")), lambda d: (d > F.col("since")) & (d < F.col("until")))
+    pieces = (balances.join(held, "customer_id", "left")
+              .withColumn("cuts", F.array_sort(F.array_distinct(F.concat(F.array("since", "until"), inside))))
+              .withColumn("piece", F.explode(F.arrays_zip(F.slice("cuts", F.lit(1), F.size("cuts") - 1).alias("start"),
+                                                          F.slice("cuts", F.lit(2), F.size("cuts") - 1).alias("stop"))))
+              .withColumn("node", F.array_max(F.filter("held", lambda a: F.col("piece.start").between(a["start_date"], a["end_date"])))))
+    edges = F.explode(F.array(F.struct(F.col("piece.start").alias("day"), F.col("need").alias("change")),
+                              F.struct(F.col("piece.stop").alias("day"), (-F.col("need")).alias("change"))))
+    node = ["region_id", "node_id"]
+    changed = (pieces.select("node.region_id", "node.node_id", edges.alias("edge"))
+               .groupBy(*node, "edge.day").agg(F.sum("edge.change").alias("change")))
+    # Every node also has a row for the first day of each month, so that no total runs on into the next.
+    month_starts = F.explode(F.expr("sequence(first, date_sub(after, 1), interval 1 month)"))
+    firsts = changed.select(*node).distinct().crossJoin(F.broadcast(span)).select(*node, month_starts.alias("day"), F.lit(0).alias("change"))
+    days = Window.partitionBy(*node).orderBy("day")
+    totals = (changed.unionByName(firsts).groupBy(*node, "day").agg(F.sum("change").alias("change"))
+              .withColumn("total", F.sum("change").over(days)).withColumn("days", F.datediff(F.lead("day").over(days), "day"))
+              .withColumn("month_start", month_start("day")).withColumn("month_days", F.dayofmonth(F.last_day("day")))
+              .withColumn("days", F.coalesce("days", F.col("month_days") - F.dayofmonth("day") + 1)))
+    return (totals.groupBy(*node, "month_start", "month_days")
+            .agg(F.max("total").alias("peak_need"), F.max_by("day", F.struct("total", -F.unix_date("day"))).alias("peak_day"),
+                 F.sum(F.col("total") * F.col("days")).alias("unit_days"))
+            .where(F.col("peak_need") > 0)
+            .select(*node, "month_start", "peak_need", "peak_day", (F.col("unit_days") / F.col("month_days")).alias("avg_need")))

@@ -413,3 +413,41 @@ def page_transitions(spark: SparkSession, data_dir: str, stretch: int = 10_000)
         shares = shares.join(names.select(F.col("page_id").alias(f"{end}_page_id"),
                                           F.col("name").alias(f"{end}_page_name")), f"{end}_page_id", "left")
     return shares.select("from_page_id", "from_page_name", "to_page_id", "to_page_name", "transitions", "pct")
+
+
+def ad_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to the campaign of the visitor's last ad click, over all visits and devices.
+
+    A visitor is the user of a cookie, or the cookie itself if it has no known user.  Each
+    visit with a purchase counts once, at its first purchase event, and goes to the
+    visitor's latest click up to then.  Clicks are matched within each visitor's days; only
+    one row per visitor and day looks back over earlier days, so that a visitor with very
+    many clicks spans many tasks.
+    Columns: clicked boolean, campaign_name string, purchases bigint, pct double,
+    avg_hours double.
+    """
+    raw = read_table(spark, data_dir, "web_events")
+    visitor = F.coalesce(F.concat(F.lit("user "), "user_id"), F.concat(F.lit("cookie "), "cookie_id"))
+    seen = (raw.groupBy("visit_id").agg(
+                F.min("cookie_id").alias("cookie_id"), F.min("event_time").alias("visit_start"),
+                F.min(F.when(_type(PURCHASE), F.col("event_time"))).alias("bought_at"), F.bool_or(_type(CLICK)).alias("clicks"))
+            .where(F.col("bought_at").isNotNull() | F.col("clicks"))
+            .join(users(spark, data_dir), "cookie_id", "left").withColumn("visitor", visitor))
+    click_visits = match_latest_interval(seen.where("clicks").select("visit_id", "visitor", "visit_start"), campaigns(spark, data_dir),
+                                         "visit_start", "start_date", "end_date", ["campaign_name"])
+    click = F.struct(F.col("event_time").alias("at"), "visit_start", "visit_id", "campaign_name")
+    clicks = (raw.where(_type(CLICK)).select("visit_id", "event_time").join(click_visits, "visit_id")
+              .select("visitor", F.col("event_time").alias("at"), click.alias("click")))
+    bought = seen.where(F.col("bought_at").isNotNull()).select("visitor", F.col("bought_at").alias("at"))
+    moments = clicks.unionByName(bought, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    # The default frame runs up to the current time, clicks at that very time included.
+    same_day = F.max("click").over(Window.partitionBy("visitor", "day").orderBy("at"))
+    days_before = Window.partitionBy("visitor").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (moments.groupBy("visitor", "day").agg(F.max("click").alias("click"))
+               .select("visitor", "day", F.max("click").over(days_before).alias("earlier")))
+    credited = (moments.withColumn("same_day", same_day).where(F.col("click").isNull()).join(earlier, ["visitor", "day"])
+                .withColumn("last", F.coalesce("same_day", "earlier")))
+    hours = F.timestamp_diff("MICROSECOND", F.col("last.at"), F.col("at")) / 3.6e9
+    counts = (credited.groupBy(F.col("last").isNotNull().alias("clicked"), F.col("last.campaign_name").alias("campaign_name"))
+              .agg(F.count(F.lit(1)).alias("purchases"), F.avg(hours).alias("avg_hours")))
+    return with_share(counts, "purchases").select("clicked", "campaign_name", "purchases", "pct", "avg_hours")

@@ -13,13 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import (parse_day_month_short_year, pct, ratio, round_half_up_ratio,
                                sunday_week)
 from bizlens.operators import top_with_ties, with_share
 from bizlens.sources import materialize, read_table
+from bizlens.sources.sinks import pin
 
 log = logging.getLogger(__name__)
 
@@ -254,3 +255,59 @@ def week_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "week_date_text", parsed.alias("week_date"),
         F.date_format(parsed, "EEEE").alias("weekday"),
         F.coalesce(F.dayofweek(parsed) == 2, F.lit(False)).alias("is_monday"), "rows")
+
+
+def seasonal_forecast(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Learn each series' level and each platform's seasons from weekly sales.
+
+    The first table has ``region``, ``platform`` and ``level``: mean weekly sales, each
+    earlier year counting half as much as the next.  The second has ``platform``, ``slot`` (one of 52
+    weeks; dates 364 days apart share one) and ``season``, the factor by which that week's
+    sales differ from their year's mean over all regions.  A platform's seasons move away from
+    1 only as far as their distances stand out from the spread between series and years.
+    """
+    series = ["region", "platform"]
+    years = history.groupBy(*series, "calendar_year").agg(F.avg("actual_sales").alias("mean"))
+    newest = F.max("calendar_year").over(Window.partitionBy(*series))
+    weight = F.pow(F.lit(0.5), newest - F.col("calendar_year"))
+    levels = (years.withColumn("weight", weight).groupBy(*series)
+              .agg((F.sum(F.col("weight") * F.col("mean")) / F.sum("weight")).alias("level")))
+    relative = F.try_divide(F.col("actual_sales"), F.col("mean"))
+    slots = (history.join(years, [*series, "calendar_year"]).groupBy("platform", _week_slot("week_date").alias("slot"))
+             .agg((F.avg(relative) - 1).alias("distance"), (F.var_samp(relative) / F.count(relative)).alias("noise")))
+    by_platform = Window.partitionBy("platform")
+    seasonal = F.avg(F.col("distance") * F.col("distance")).over(by_platform)
+    trust = F.greatest(F.lit(0.0), 1 - F.try_divide(F.avg("noise").over(by_platform), seasonal))
+    return levels, slots.select("platform", "slot", (1 + F.col("distance") * F.coalesce(trust, F.lit(0.0))).alias("season"))
+
+
+def _week_slot(week: str) -> Column:
+    return F.pmod(F.floor(F.unix_date(week) / 7), F.lit(52))
+
+
+def next_season_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's weekly sales per region and platform, and the same forecast made for the latest year.
+
+    Rows of kind ``check`` compare the latest year's sales with what earlier years
+    would have forecast; rows of kind ``plan`` forecast the weeks 364 days later from all
+    years (see :func:`seasonal_forecast`).  A series without sales to learn from has no forecast.
+    Columns: kind string, region string, platform string, week_date date, actual_sales bigint,
+    forecast_sales double.
+    """
+    series = ["region", "platform"]
+    weekly = pin(_dated(spark, data_dir).groupBy(*series, "week_date", "calendar_year")
+                 .agg(F.sum("sales").alias("actual_sales")), "weekly_series")
+    latest = F.lit(weekly.agg(F.max("calendar_year")).first()[0]).cast("int")
+    this_year = weekly.where(F.col("calendar_year") == latest)
+    weeks = F.broadcast(this_year.agg(F.collect_set("week_date").alias("weeks")))  # one row; a year has at most 366 dates
+    wanted = weekly.select(*series).distinct().crossJoin(weeks).select(*series, F.explode("weeks").alias("week_date"))
+    checks = wanted.join(this_year.drop("calendar_year"), [*series, "week_date"], "left")
+    plans = wanted.withColumn("week_date", F.date_add("week_date", 364)).withColumn("actual_sales", F.lit(None).cast("bigint"))
+
+    def forecast(kind: str, rows: DataFrame, history: DataFrame) -> DataFrame:
+        levels, seasons = seasonal_forecast(history)
+        expected = F.greatest(F.col("level") * F.coalesce("season", F.lit(1.0)), F.col("level") * 0)
+        return (rows.join(levels, series, "left").withColumn("slot", _week_slot("week_date")).join(seasons, ["platform", "slot"], "left")
+                .select(F.lit(kind).alias("kind"), *series, "week_date", "actual_sales", expected.alias("forecast_sales")))
+
+    return forecast("check", checks, weekly.where(F.col("calendar_year") < latest)).unionByName(forecast("plan", plans, weekly))

@@ -387,3 +387,56 @@ def recurring_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame
     return totals.select(
         "month_start", monthly(F.col("total") - F.coalesce("net", F.lit(0))).alias("opening"), *[monthly(F.col(name)).alias(name) for name in kinds],
         monthly(F.col("total")).alias("closing"), F.col("paying").cast("bigint").alias("paying_customers"))
+
+
+def churn_odds(log: DataFrame, until: Column, horizon: int = 90, band_days: int = 30, bands: int = 24, prior: float = 2.0) -> DataFrame:
+    """How often customers churned within ``horizon`` days, by plan and time on that plan.
+
+    Every stay on a paid plan is looked at once in each band of ``band_days`` that it
+    reached, but only where the whole horizon lies before ``until``.  A band's rate leans
+    towards its plan's, and that towards the rate of all plans, each with the weight of ``prior``
+    looks.  All looks in the last band count together, however long the stay.
+    Returns ``plan_id``, ``band`` and ``risk`` for every paid plan and band.
+    """
+    w = _steps_window()
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    churned_on = F.min(F.when(F.col("plan_id") == CHURN, F.col("start_date"))).over(later)
+    stays = (log.withColumn("churned_on", churned_on).withColumn("left_on", F.lead("start_date").over(w))
+             .where(F.col("plan_id").isin(*PAID_PLANS))
+             # A look lies in the middle of its band, before the customer's next step and a horizon before the end.
+             .withColumn("days", F.datediff(F.least(F.coalesce(F.date_sub("left_on", 1), until), F.date_sub(until, horizon)), "start_date"))
+             .where(F.col("days") >= band_days // 2))
+    reached = F.floor((F.col("days") - band_days // 2) / band_days)
+    looks = stays.select("plan_id", "start_date", "churned_on", F.explode(F.sequence(F.lit(0).cast("bigint"), reached)).alias("at"))
+    days_to_churn = F.datediff("churned_on", "start_date") - (F.col("at") * band_days + band_days // 2)
+    seen = (looks.groupBy("plan_id", F.least("at", F.lit(bands - 1)).cast("int").alias("band"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(days_to_churn <= horizon).alias("churned")))
+    grid = (log.sparkSession.range(bands).select(F.col("id").cast("int").alias("band"), F.explode(F.array(*map(F.lit, PAID_PLANS))).alias("plan_id")))
+    table = grid.join(seen, ["plan_id", "band"], "left").fillna(0, ["n", "churned"])
+
+    def total(column: str, *keys: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(*keys))
+
+    overall = total("churned") / F.greatest(total("n"), F.lit(1))
+    of_plan = (total("churned", "plan_id") + prior * overall) / (total("n", "plan_id") + prior)
+    return table.select("plan_id", "band", ((F.col("churned") + prior * of_plan) / (F.col("n") + prior)).alias("risk"))
+
+
+def churn_risk(spark: SparkSession, data_dir: str, horizon: int = 90, band_days: int = 30, bands: int = 24) -> DataFrame:
+    """Every subscriber on a paid plan with the estimated chance of churning within ``horizon`` days.
+
+    The log is split ``horizon`` days before its latest entry: risks are learned from
+    rows up to that day alone (see :func:`churn_odds`), and ``churned`` tells from later rows what happened.
+    Columns: customer_id bigint, plan_id int, risk double, churned boolean.
+    """
+    log = plan_log(spark, data_dir)
+    as_of = F.date_sub(F.lit(log.agg(F.max("start_date")).first()[0]).cast("date"), horizon)
+    past = log.where(F.col("start_date") <= as_of)
+    late_churn = (F.col("plan_id") == CHURN) & (F.col("start_date") > as_of) & (F.col("start_date") <= F.date_add(as_of, horizon))
+    last = F.max(F.when(F.col("start_date") <= as_of, F.struct("start_date", "plan_id")))
+    customers = (log.groupBy("customer_id").agg(last.alias("last"), F.bool_or(late_churn).alias("churned"))
+                 .select("customer_id", "last.plan_id", "churned",
+                         F.least(F.floor(F.datediff(as_of, F.col("last.start_date")) / band_days), F.lit(bands - 1)).cast("int").alias("band"))
+                 .where(F.col("plan_id").isin(*PAID_PLANS)))
+    odds = churn_odds(past, as_of, horizon, band_days, bands)
+    return customers.join(F.broadcast(odds), ["plan_id", "band"]).select("customer_id", "plan_id", "risk", "churned")

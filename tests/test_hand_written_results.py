@@ -157,3 +157,32 @@ def test_member_days_and_points(spark, tables):
     ranked = Counter((r.customer_id, r.order_date, r.member, r.ranking) for r in loyalty.member_sales_ranking(spark, folder).collect())
     assert ranked == Counter({(1, days[0], "N", None): 3, (1, days[1], "N", None): 3, (1, days[2], "Y", 1): 3, (1, days[3], "Y", 2): 3,
                               **{(3, d, "N", None): 3 for d in days}, (2, days[0], "N", None): 3})
+
+
+def test_purchases_go_to_the_last_click_on_any_device(spark, tables):
+    def event(visit, cookie, number, kind, *at):
+        return visit, cookie, 1, kind, number, T(2025, *at)
+
+    folder = tables(
+        web_users=[(1, "phone", None), (1, "laptop", None), (2, "tablet", None)],
+        campaign_identifier=[(1, "1-2", "Spring", T(2025, 3, 1), T(2025, 3, 31)), (2, "3", "Long", T(2025, 1, 1), T(2025, 3, 20))],
+        web_events=[
+            event("a", "phone", 1, 5, 3, 5, 10), event("b", "laptop", 1, 1, 3, 7, 9), event("b", "laptop", 2, 3, 3, 7, 10),  # two days later, on another device
+            event("c", "laptop", 1, 5, 4, 2, 8), event("c", "laptop", 2, 3, 4, 2, 8), event("c", "laptop", 3, 5, 4, 2, 9),  # a click at that very time, no campaign
+            event("d", "tablet", 1, 3, 3, 5, 11), event("d", "tablet", 2, 5, 3, 5, 12),  # clicked only afterwards
+            event("e", "unknown", 1, 5, 2, 1, 0), event("f", "unknown", 1, 3, 2, 1, 6), event("f", "unknown", 2, 3, 2, 1, 7)])
+    assert rows(clickstream.ad_click_attribution(spark, folder)) == [
+        (False, None, 1, 25.0, None), (True, "Long", 1, 25.0, 6.0), (True, "Spring", 1, 25.0, 48.0), (True, None, 1, 25.0, 0.0)]
+
+
+def test_storage_follows_balances_and_nodes(spark, tables):
+    folder = tables(
+        customer_transactions=[(1, D(2025, 1, 30), "deposit", 100), (1, D(2025, 2, 10), "purchase", 150), (1, D(2025, 2, 20), " Deposit", 80),
+                               (2, D(2025, 1, 31), "deposit", 7), (2, D(2025, 2, 1), "refund", 9)],
+        # The second allocation lies within the first, which holds the customer again afterwards.
+        customer_nodes=[(1, 3, 1, D(2025, 1, 1), D(9999, 12, 31)), (1, 3, 2, D(2025, 2, 3), D(2025, 2, 4)), (1, 3, 2, D(2025, 2, 3), D(2025, 2, 4))])
+    assert spark_rounded(banking.node_storage_need(spark, folder)) == [
+        (3, 1, D(2025, 1, 1), 100, D(2025, 1, 30), round(200 / 31, 6)),
+        (3, 1, D(2025, 2, 1), 100, D(2025, 2, 1), round((700 + 9 * 30) / 28, 6)),
+        (3, 2, D(2025, 2, 1), 100, D(2025, 2, 3), round(200 / 28, 6)),
+        (None, None, D(2025, 1, 1), 7, D(2025, 1, 31), round(7 / 31, 6)), (None, None, D(2025, 2, 1), 7, D(2025, 2, 1), 7.0)]
