@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import month_start, pct
 from bizlens.sources import read_table
+from bizlens.sources.sinks import pin
 
 OPEN_END = dt.date(9999, 12, 31)
 ALLOCATION_PERCENTS = {"p50": 50, "p80": 80, "p95": 95}
@@ -265,12 +266,14 @@ def node_storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
     avg_need double.
     """
     by_day = Window.partitionBy("customer_id").orderBy("txn_date")
-    changes = (transactions(spark, data_dir).select("customer_id", "txn_date", signed_amount().alias("signed"))
-               .where(F.col("signed").isNotNull()).groupBy("customer_id", "txn_date").agg(F.sum("signed").alias("net")))
-    span = changes.agg(month_start(F.min("txn_date")).alias("first"), F.date_add(F.last_day(F.max("txn_date")), 1).alias("after"))
-    balances = (changes.withColumn("need", F.sum("net").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("next_day", F.lead("txn_date").over(by_day)).where(F.col("need") > 0).crossJoin(F.broadcast(span))
-                .select("customer_id", "need", F.col("txn_date").alias("since"), F.coalesce("next_day", "after").alias("until")))
+    counted = (transactions(spark, data_dir).select("customer_id", "txn_date", signed_amount().alias("signed"))
+               .where(F.col("signed").isNotNull()))
+    ends = counted.agg(month_start(F.min("txn_date")), F.date_add(F.last_day(F.max("txn_date")), 1)).first()
+    first, after = (F.lit(day).cast("date") for day in ends)
+    balances = (counted.groupBy("customer_id", "txn_date").agg(F.sum("signed").alias("net"))
+                .withColumn("need", F.sum("net").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("next_day", F.lead("txn_date").over(by_day)).where(F.col("need") > 0)
+                .select("customer_id", "need", F.col("txn_date").alias("since"), F.coalesce("next_day", after).alias("until")))
     # An allocation's start is unique for its customer, so these lists are no longer than the calendar.
     held = (allocations(spark, data_dir).groupBy("customer_id")
             .agg(F.collect_list(F.struct("start_date", "end_date", "region_id", "node_id")).alias("held")))
@@ -284,11 +287,11 @@ def node_storage_need(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = F.explode(F.array(F.struct(F.col("piece.start").alias("day"), F.col("need").alias("change")),
                               F.struct(F.col("piece.stop").alias("day"), (-F.col("need")).alias("change"))))
     node = ["region_id", "node_id"]
-    changed = (pieces.select("node.region_id", "node.node_id", edges.alias("edge"))
-               .groupBy(*node, "edge.day").agg(F.sum("edge.change").alias("change")))
+    changed = pin(pieces.select("node.region_id", "node.node_id", edges.alias("edge"))
+                  .groupBy(*node, "edge.day").agg(F.sum("edge.change").alias("change")), "node_storage_changes")
     # Every node also has a row for the first day of each month, so that no total runs on into the next.
-    month_starts = F.explode(F.expr("sequence(first, date_sub(after, 1), interval 1 month)"))
-    firsts = changed.select(*node).distinct().crossJoin(F.broadcast(span)).select(*node, month_starts.alias("day"), F.lit(0).alias("change"))
+    month_starts = F.explode(F.sequence(first, F.date_sub(after, 1), F.expr("interval 1 month")))
+    firsts = changed.select(*node).distinct().select(*node, month_starts.alias("day"), F.lit(0).alias("change"))
     days = Window.partitionBy(*node).orderBy("day")
     totals = (changed.unionByName(firsts).groupBy(*node, "day").agg(F.sum("change").alias("change"))
               .withColumn("total", F.sum("change").over(days)).withColumn("days", F.datediff(F.lead("day").over(days), "day"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import month_start, pct, ratio
 from bizlens.operators import checked_broadcast, match_latest_interval, top_with_ties, with_share
 from bizlens.sources import materialize, read_table
+from bizlens.sources.sinks import pin
 
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 # Event type names by type id.
@@ -428,18 +429,18 @@ def ad_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "web_events")
     visitor = F.coalesce(F.concat(F.lit("user "), "user_id"), F.concat(F.lit("cookie "), "cookie_id"))
-    seen = (raw.groupBy("visit_id").agg(
-                F.min("cookie_id").alias("cookie_id"), F.min("event_time").alias("visit_start"),
-                F.min(F.when(_type(PURCHASE), F.col("event_time"))).alias("bought_at"), F.bool_or(_type(CLICK)).alias("clicks"))
-            .where(F.col("bought_at").isNotNull() | F.col("clicks"))
-            .join(users(spark, data_dir), "cookie_id", "left").withColumn("visitor", visitor))
+    seen = pin(raw.groupBy("visit_id").agg(
+                   F.min("cookie_id").alias("cookie_id"), F.min("event_time").alias("visit_start"),
+                   F.min(F.when(_type(PURCHASE), F.col("event_time"))).alias("bought_at"), F.bool_or(_type(CLICK)).alias("clicks"))
+               .where(F.col("bought_at").isNotNull() | F.col("clicks"))
+               .join(users(spark, data_dir), "cookie_id", "left").withColumn("visitor", visitor), "click_and_purchase_visits")
     click_visits = match_latest_interval(seen.where("clicks").select("visit_id", "visitor", "visit_start"), campaigns(spark, data_dir),
                                          "visit_start", "start_date", "end_date", ["campaign_name"])
     click = F.struct(F.col("event_time").alias("at"), "visit_start", "visit_id", "campaign_name")
     clicks = (raw.where(_type(CLICK)).select("visit_id", "event_time").join(click_visits, "visit_id")
               .select("visitor", F.col("event_time").alias("at"), click.alias("click")))
     bought = seen.where(F.col("bought_at").isNotNull()).select("visitor", F.col("bought_at").alias("at"))
-    moments = clicks.unionByName(bought, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    moments = pin(clicks.unionByName(bought, allowMissingColumns=True).withColumn("day", F.to_date("at")), "clicks_and_purchases")
     # The default frame runs up to the current time, clicks at that very time included.
     same_day = F.max("click").over(Window.partitionBy("visitor", "day").orderBy("at"))
     days_before = Window.partitionBy("visitor").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
