@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from bizlens.operators.intervals import interval_bins, match_latest_interval
-from bizlens.plans import banking, clickstream, delivery, loyalty, merchandising, subscriptions
+from bizlens.plans import banking, clickstream, delivery, loyalty, merchandising, retail, subscriptions
 from bizlens.sources import SCHEMAS
 
 D, T = dt.date, dt.datetime
@@ -186,3 +186,10 @@ def test_storage_follows_balances_and_nodes(spark, tables):
         (3, 1, D(2025, 2, 1), 100, D(2025, 2, 1), round((700 + 9 * 30) / 28, 6)),
         (3, 2, D(2025, 2, 1), 100, D(2025, 2, 3), round(200 / 28, 6)),
         (None, None, D(2025, 1, 1), 7, D(2025, 1, 31), round(7 / 31, 6)), (None, None, D(2025, 2, 1), 7, D(2025, 2, 1), 7.0)]
+
+
+def test_empty_tables_give_no_rows(spark, tables):
+    names = ["web_events", "web_users", "campaign_identifier", "customer_transactions", "customer_nodes", "subscriptions", "weekly_sales"]
+    folder = tables(**{name: [] for name in names})
+    for job in (clickstream.ad_click_attribution, banking.node_storage_need, subscriptions.churn_risk, retail.next_season_sales_forecast):
+        assert job(spark, folder).count() == 0, job.__name__
