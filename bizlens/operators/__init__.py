@@ -5,7 +5,7 @@ from bizlens.operators.lists import zip_lists
 from bizlens.operators.percentiles import exact_percentiles
 from bizlens.operators.ranking import keep_max, top_with_ties
 from bizlens.operators.shares import with_share
-from bizlens.operators.sizing import checked_broadcast
+from bizlens.operators.sizing import checked_broadcast, partition_by_key
 
-__all__ = ["checked_broadcast", "exact_percentiles", "keep_max", "match_latest_interval", "top_with_ties",
-           "with_share", "zip_lists"]
+__all__ = ["checked_broadcast", "exact_percentiles", "keep_max", "match_latest_interval", "partition_by_key",
+           "top_with_ties", "with_share", "zip_lists"]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_start, pct, ratio
-from bizlens.operators import checked_broadcast, match_latest_interval, top_with_ties, with_share
+from bizlens.operators import checked_broadcast, match_latest_interval, partition_by_key, top_with_ties, with_share
 from bizlens.sources import materialize, read_table
 from bizlens.sources.sinks import pin
 
@@ -55,9 +55,10 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
 
     The events are hash-partitioned by visit once; deduplication and every
     later per-visit step (visit aggregates, visit-level flags) reuse that
-    partitioning instead of shuffling the events again.
+    partitioning instead of shuffling the events again.  There are more partitions
+    for more events, as a task holds all of its own.
     """
-    return raw.repartition("visit_id").dropDuplicates(["visit_id", "sequence_number"])
+    return partition_by_key(raw, "visit_id").dropDuplicates(["visit_id", "sequence_number"])
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from bizlens.operators import sizing
 from bizlens.operators.intervals import interval_bins, match_latest_interval
 from bizlens.plans import banking, clickstream, delivery, loyalty, merchandising, retail, subscriptions
 from bizlens.sources import SCHEMAS
@@ -193,3 +194,17 @@ def test_empty_tables_give_no_rows(spark, tables):
     folder = tables(**{name: [] for name in names})
     for job in (clickstream.ad_click_attribution, banking.node_storage_need, subscriptions.churn_risk, retail.next_season_sales_forecast):
         assert job(spark, folder).count() == 0, job.__name__
+
+
+@pytest.mark.parametrize("job", [
+    "approx_visit_length_quantiles",
+])
+def test_more_events_take_more_tasks(spark, tables, monkeypatch, job):
+    folder = tables(web_events=[(f"v{i % 90}", "c", 3 + i % 2, 1 + i % 3, i, T(2025, 5, 1)) for i in range(900)],
+                    page_hierarchy=[(3, "Pear", "Fruit", 1), (4, "Plum", "Fruit", 2)])
+    whole = rows(getattr(clickstream, job)(spark, folder))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    dedupe, taken = clickstream.dedupe_events, []
+    monkeypatch.setattr(clickstream, "dedupe_events", lambda raw: taken.append(dedupe(raw)) or taken[-1])
+    assert rows(getattr(clickstream, job)(spark, folder)) == whole
+    assert taken and all(events.rdd.getNumPartitions() >= 90 for events in taken)
