@@ -197,7 +197,7 @@ def test_empty_tables_give_no_rows(spark, tables):
 
 
 @pytest.mark.parametrize("job", [
-    "approx_visit_length_quantiles", "category_funnel", "funnel_leaders", "funnel_mean_rates", "product_funnel",
+    "approx_visit_length_quantiles", "category_funnel", "funnel_leaders", "funnel_mean_rates", "product_funnel", "top_products_by_purchases",
 ])
 def test_more_events_take_more_tasks(spark, tables, monkeypatch, job):
     folder = tables(web_events=[(f"v{i % 90}", "c", 3 + i % 2, 1 + i % 3, i, T(2025, 5, 1)) for i in range(900)],
