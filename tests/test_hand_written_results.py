@@ -208,3 +208,15 @@ def test_more_events_take_more_tasks(spark, tables, monkeypatch, job):
     monkeypatch.setattr(clickstream, "dedupe_events", lambda raw: taken.append(dedupe(raw)) or taken[-1])
     assert rows(getattr(clickstream, job)(spark, folder)) == whole
     assert taken and all(events.rdd.getNumPartitions() >= 90 for events in taken)
+
+
+@pytest.mark.parametrize("job", ["product_funnel"])
+def test_many_events_are_partitioned_without_sorting(spark, tables, monkeypatch, job):
+    folder = tables(web_events=[(f"v{i % 90}", "c", 3 + i % 2, 1 + i % 3, i, T(2025, 5, 1)) for i in range(900)],
+                    page_hierarchy=[(3, "Pear", "Fruit", 1), (4, "Plum", "Fruit", 2)])
+    whole = rows(getattr(clickstream, job)(spark, folder))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 3)
+    dedupe, taken = clickstream.dedupe_events, []
+    monkeypatch.setattr(clickstream, "dedupe_events", lambda raw: taken.append(dedupe(raw)) or taken[-1])
+    assert rows(getattr(clickstream, job)(spark, folder)) == whole
+    assert taken and all(events.rdd.getNumPartitions() == 200 for events in taken)
