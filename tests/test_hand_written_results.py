@@ -210,7 +210,7 @@ def test_more_events_take_more_tasks(spark, tables, monkeypatch, job):
     assert taken and all(events.rdd.getNumPartitions() >= 90 for events in taken)
 
 
-@pytest.mark.parametrize("job", ["product_funnel", "category_funnel", "funnel_leaders", "funnel_mean_rates"])
+@pytest.mark.parametrize("job", ["product_funnel", "category_funnel", "funnel_leaders", "funnel_mean_rates", "top_products_by_purchases"])
 def test_many_events_are_partitioned_without_sorting(spark, tables, monkeypatch, job):
     folder = tables(web_events=[(f"v{i % 90}", "c", 3 + i % 2, 1 + i % 3, i, T(2025, 5, 1)) for i in range(900)],
                     page_hierarchy=[(3, "Pear", "Fruit", 1), (4, "Plum", "Fruit", 2)])
