@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -319,6 +320,31 @@ def test_language_model_scores_do_not_depend_on_partitions(spark):
     assert all(abs(one[i] - many[i]) < 1e-6 for i in one)
 
 
+def test_language_model_stores_less_than_the_texts(spark):
+    from pathlib import Path
+
+    from bizlens.session import work_root
+    rng = random.Random(17)
+    ring = [f"w{i:x}" for i in range(3000)]
+    texts = [" ".join(ring[int(3000 * rng.random() ** 3)] for _ in range(1000)) for _ in range(400)]
+    folder = Path(work_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = stored()
+    assert score_texts(table(spark, texts), F.col("doc_id") > 50, 1000).count() == 400
+    assert stored() - before < sum(map(len, texts))
+
+
+def test_word_pairs_survive_packing():
+    from bizlens.llm.language_model import from_keys, pack, to_keys, unpack
+    rare = [-2 ** 62, -5_000_000_000, 7_000_000_000, 2 ** 62]
+    before, word = np.array([(b, w) for b in [0, 1, 9, *rare] for w in [0, 1, 9, *rare]]).T
+    key, other = to_keys(before, word, 10)
+    order = np.argsort(key)
+    found = from_keys(*unpack(pack(key[order], other[order]), 2), 10)
+    assert (found[0] == before[order]).all() and (found[1] == word[order]).all()
+    assert unpack(pack(key[:1], other[:1]), 2).tolist() == [[key[0]], [other[0]]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     with_lang = spark.createDataFrame([], "doc_id long, text string, lang string")
